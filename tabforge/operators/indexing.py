@@ -9,6 +9,7 @@ pairs, which partial aggregation collapses before the shuffle.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,12 +59,16 @@ def dictionary_labels(dictionary: DataFrame, columns: list[str]) -> dict[str, li
 
 
 def indexer_from_labels(labels: dict[str, list[str]], input_cols: list[str],
-                        output_cols: list[str]) -> StringIndexerModel:
-    """A fitted Spark indexer that applies the given dictionaries; null and
-    unseen values take the extra index (``handleInvalid='keep'``)."""
-    return StringIndexerModel.from_arrays_of_labels(
-        [labels[c] for c in input_cols], inputCols=input_cols, outputCols=output_cols,
-        handleInvalid="keep")
+                        output_cols: list[str]) -> PipelineModel:
+    """Fitted Spark indexers that apply the given dictionaries; null and
+    unseen values take the extra index (``handleInvalid='keep'``).
+
+    One single-column indexer per column: a multi-column indexer built from
+    label arrays pads them to one length, which would move the extra index.
+    """
+    return PipelineModel(stages=[
+        StringIndexerModel.from_labels(labels[c], inputCol=c, outputCol=o, handleInvalid="keep")
+        for c, o in zip(input_cols, output_cols)])
 
 
 def category_cardinality(dictionary: DataFrame, default_bins: int = 32) -> DataFrame:
