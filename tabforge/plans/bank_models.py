@@ -379,3 +379,26 @@ def model_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     data.unpersist()
     return spark.createDataFrame(
         rows, "artifact string, path string, rows_checked bigint, mismatches bigint")
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------------
+
+def _features_sql() -> str:
+    from tabforge.plans.bank_reports import CURRENT_CONTACTS_SQL, dictionary_sql
+    base = (f"SELECT * FROM ({CURRENT_CONTACTS_SQL}) c "
+            "WHERE balance IS NOT NULL AND duration IS NOT NULL")
+    idx = ",\n       ".join(
+        f"(SELECT d.idx FROM d WHERE d.column_name = '{src}' AND d.value IS NOT DISTINCT FROM "
+        f"CAST(b.{src} AS VARCHAR)) AS {name}"
+        for src, name in zip(CATEGORY_SOURCES, INDEX_FEATURES))
+    raw = ", ".join(f"CAST(b.{c} AS DOUBLE) AS {c}" for c in RAW_FEATURES)
+    return f"""
+WITH b AS ({base}),
+d AS ({dictionary_sql(base, CATEGORY_SOURCES)})
+SELECT b.contact_id, CAST(CASE WHEN b.y = 'yes' THEN 1 ELSE 2 END AS INTEGER) AS label, {raw},
+       {idx}
+FROM b
+"""
+
+
+FEATURES_SQL = _features_sql()

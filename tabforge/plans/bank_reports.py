@@ -19,7 +19,7 @@ from tabforge.operators.indexing import category_cardinality, category_dictionar
 from tabforge.operators.latest import current_contacts, distinct_deliveries
 from tabforge.operators.profile import approx_quantiles, per_column_stats
 from tabforge.session import work_path
-from tabforge.sources.sinks import write_table
+from tabforge.sources.sinks import merge_latest, write_table
 from tabforge.sources.tables import BANK_CONTACT_COLUMNS, bank_contacts
 
 CATEGORY_COLUMNS = ["age", "job", "marital", "education", "in_default", "housing", "loan",
@@ -323,6 +323,39 @@ def first_row_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return first_row(bank_contacts(spark, tables_dir))
 
 
+def upsert_contacts(deliveries: DataFrame, target: str) -> DataFrame:
+    """Merge deliveries into the table keyed by ``contact_id``: a later
+    ``loaded_at`` replaces the stored row; applying rows again changes nothing."""
+    return merge_latest(deliveries, target, ["contact_id"], ["loaded_at"])
+
+
+def load_windows(contacts: DataFrame, batches: int) -> list[tuple]:
+    """``batches`` consecutive ``loaded_at`` windows covering the deliveries."""
+    lo, hi = contacts.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    if lo is None:
+        return []
+    step = (hi - lo) / batches
+    edges = [lo + step * i for i in range(batches)] + [hi]
+    return [(edges[i], edges[i + 1]) for i in range(batches)]
+
+
+def upsert_job(spark: SparkSession, tables_dir: str, target: str | None = None,
+               batches: int = 4) -> DataFrame:
+    """Apply the deliveries to the contacts table in ``loaded_at`` order, one
+    window at a time, as a scheduled incremental load would."""
+    target = target or work_path(spark, "bank_contacts_current")
+    contacts = bank_contacts(spark, tables_dir)
+    table = None
+    for i, (start, end) in enumerate(load_windows(contacts, batches)):
+        window = F.col("loaded_at") <= F.lit(end)
+        if i > 0:
+            window = window & (F.col("loaded_at") > F.lit(start))
+        table = upsert_contacts(contacts.where(window), target)
+    if table is None:
+        return contacts.limit(0)
+    return table.select(*BANK_CONTACT_COLUMNS)
+
+
 # ---- reference SQL (DuckDB) ---------------------------------------------------------
 
 CURRENT_CONTACTS_SQL = """
@@ -330,6 +363,8 @@ SELECT * FROM bank_contacts
 QUALIFY row_number() OVER (PARTITION BY contact_id ORDER BY loaded_at DESC) = 1
 """
 
+UPSERT_SQL = "SELECT " + ", ".join(BANK_CONTACT_COLUMNS) + f" FROM ({CURRENT_CONTACTS_SQL}) c"
+
 CLIENT_SUMMARY_SQL = f"""
 SELECT client_id, count(*) AS contacts, min(contacted_at) AS first_contact_at,
        max(contacted_at) AS last_contact_at,
