@@ -19,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabforge.functions.hashing import bucket_bound, seeded_bucket
 from tabforge.operators.cluster import stable_layout
 from tabforge.operators.indexing import category_dictionary
 
@@ -88,6 +89,32 @@ def tree(features_col: str, label_col: str, max_depth: int = 5, max_bins: int =
                                   maxBins=max_bins, impurity="gini", minInstancesPerNode=1, seed=seed)
 
 
+def choose_tree_depth(train: DataFrame, features_col: str, label_col: str, key: str,
+                      max_depth: int = 5, max_bins: int = 32, seed: int = 4321,
+                      fit_weight: float = 0.8) -> int:
+    """Pick a depth up to ``max_depth`` on a validation slice of the training part.
+
+    A seeded hash of the key sets ``1 - fit_weight`` of the training rows
+    aside; trees of depth 1..max_depth are fitted on the rest and the depth
+    with the best validation accuracy (the shallower on ties) is returned.
+    The test part is never looked at.  Deep trees on many-valued categorical
+    slots fit noise in rare categories; this keeps them only when they help.
+    """
+    inner = seeded_bucket(key, seed) < F.lit(bucket_bound(fit_weight))
+    data = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fit_part, check_part = data.where(inner), data.where(~inner)
+        best_depth, best_acc = max_depth, -1.0
+        for depth in range(1, max_depth + 1):
+            model = tree(features_col, label_col, max_depth=depth, max_bins=max_bins).fit(fit_part)
+            acc = accuracy_table(model.transform(check_part), label_col).first()["accuracy"]
+            if acc is not None and acc > best_acc + 1e-12:
+                best_depth, best_acc = depth, acc
+    finally:
+        data.unpersist()
+    return best_depth
+
+
 def linear_svm(features_col: str, label_col: str, max_iter: int = 10,
                reg: float = 0.1) -> LinearSVC:
     return LinearSVC(featuresCol=features_col, labelCol=label_col, maxIter=max_iter, regParam=reg,

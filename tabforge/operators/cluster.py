@@ -30,9 +30,13 @@ def stable_layout(df: DataFrame, key: str, partitions: int | None = None) -> Dat
 
 def fit_kmeans_centres(df: DataFrame, feature_cols: list[str], k: int, seed: int = 1,
                        max_iter: int = 20, tol: float = 1e-4, key: str | None = None,
-                       init_steps: int = 2) -> list[list[float]]:
+                       init_steps: int = 5) -> list[list[float]]:
     """Fit Euclidean k-means and return the centres sorted ascending.
 
+    The start is k-means|| with five rounds (Spark's default is two): on
+    heavy-tailed spend the better start lets Lloyd iterations settle well
+    within the iteration cap, so each centre ends at its members' mean.
+
     Sorting compares coordinates in feature order; a centre's position in
     the returned list is its cluster number.
     """

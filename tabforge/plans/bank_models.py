@@ -147,7 +147,9 @@ def tree_inputs(features: DataFrame, train_filter) -> tuple[DataFrame, object, o
 def fit_tree(features: DataFrame, test_weight_bound: int):
     is_test = seeded_bucket(KEY, SPLIT_SEED) >= F.lit(test_weight_bound)
     data, labels, slots, bins = tree_inputs(features, ~is_test)
-    model = C.fit_on(data.where(~is_test), C.tree("tree_features", "label_idx", max_depth=5,
+    depth = C.choose_tree_depth(data.where(~is_test), "tree_features", "label_idx", KEY,
+                                max_depth=5, max_bins=bins)
+    model = C.fit_on(data.where(~is_test), C.tree("tree_features", "label_idx", max_depth=depth,
                                                   max_bins=bins), key=KEY)
     scored = C.decode_labels(labels).transform(model.transform(data.where(is_test)))
     return model, labels, scored
