@@ -49,7 +49,9 @@ def merge_latest(updates: DataFrame, target: str, keys: list[str], order_by: lis
         stored = (spark.read.parquet(target)
                   .join(F.broadcast(touched), "_bucket", "left_semi"))
         incoming = stored.unionByName(incoming)
-    merged = latest_per_key(incoming, keys, order_by)
+    # Rows are clustered by bucket, so each bucket is merged and written by
+    # one task instead of being spread over many small files.
+    merged = latest_per_key(incoming.repartition("_bucket"), ["_bucket", *keys], order_by)
     # The merged rows are materialised before the overwrite, so the write
     # never reads the files it replaces.
     merged = merged.checkpoint(eager=True)
