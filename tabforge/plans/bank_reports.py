@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from tabforge.functions.hashing import bucket_bound, seeded_bucket
 from tabforge.functions.text import truncate_text
-from tabforge.operators.indexing import category_cardinality, category_dictionary
+from tabforge.operators.indexing import (category_cardinality, category_dictionary,
+                                         unpivot_as_text)
 from tabforge.operators.latest import current_contacts, distinct_deliveries
-from tabforge.operators.profile import approx_quantiles, per_column_stats
+from tabforge.operators.profile import approx_quantiles
 from tabforge.session import work_path
 from tabforge.sources.sinks import merge_latest, write_table
 from tabforge.sources.tables import BANK_CONTACT_COLUMNS, bank_contacts
@@ -199,12 +200,25 @@ def contact_changes(contacts: DataFrame) -> DataFrame:
 
 
 def column_profile(contacts: DataFrame) -> DataFrame:
-    stats = {
-        "rows": lambda c: F.count(F.lit(1)),
-        "nulls": lambda c: F.count_if(F.col(c).isNull()),
-        "distinct_values": lambda c: F.count_distinct(F.col(c)),
-    }
-    return per_column_stats(contacts, contacts.columns, stats, name_col="column_name")
+    """Rows, nulls and distinct non-null values of every column.
+
+    Null counts come from one aggregate; distinct values from one unpivot of
+    all columns to ``(column_name, value as text)`` and a distinct, which
+    partial aggregation shrinks before the shuffle.  Text is an exact key for
+    these column types (integers, timestamps, strings)."""
+    cols = contacts.columns
+    nulls = contacts.agg(F.count(F.lit(1)).alias("_rows"),
+                         *[F.count(F.col(c)).alias(f"_{i}") for i, c in enumerate(cols)])
+    nulls = nulls.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col("_rows").alias("rows"),
+                 (F.col("_rows") - F.col(f"_{i}")).alias("nulls"))
+        for i, c in enumerate(cols)])).alias("r")).select("r.*")
+    distinct = (unpivot_as_text(contacts, cols).where(F.col("value").isNotNull()).distinct()
+                .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values")))
+    # Both sides hold one row per column of the table.
+    return (nulls.join(F.broadcast(distinct), "column_name", "left")
+            .select("column_name", "rows", "nulls",
+                    F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values")))
 
 
 def validation_status(deliveries: DataFrame) -> DataFrame:
