@@ -10,7 +10,7 @@ afterwards.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, LogisticRegression,
                                        MultilayerPerceptronClassifier, RandomForestClassifier)
 from pyspark.ml.feature import (IndexToString, StandardScaler, StringIndexerModel,
@@ -168,11 +168,6 @@ def accuracy_table(predictions: DataFrame, label_col: str, prediction_col: str =
         .withColumn("error", F.lit(1.0) - F.col("accuracy"))
 
 
-def majority_share(df: DataFrame, label_col: str):
-    """Share of the most common label value (a Column expression over an aggregate)."""
-    counts = df.groupBy(label_col).agg(F.count(F.lit(1)).alias("n"))
-    return counts.agg((F.max("n") / F.sum("n")).alias("majority_share"))
-
-
-def pipeline_of(*stages) -> PipelineModel:
-    return PipelineModel(stages=list(stages))
+def fit_pipeline(train: DataFrame, stages: list) -> PipelineModel:
+    """Fit the stages in order; stages that arrive fitted are used as they are."""
+    return Pipeline(stages=stages).fit(train)

@@ -97,8 +97,3 @@ def segment_summary(assigned: DataFrame, centre_names: list[str],
                     F.coalesce("cost", F.lit(0.0)).alias("cost"))
             .orderBy("cluster"))
 
-
-def total_deviation(df: DataFrame, feature_cols: list[str]) -> DataFrame:
-    """Total squared deviation from the overall mean: n * sum of population variances."""
-    return df.agg(*[(F.count(c) * F.var_pop(c)).alias(c) for c in feature_cols]).select(
-        sum((F.col(c) for c in feature_cols[1:]), F.col(feature_cols[0])).alias("total"))

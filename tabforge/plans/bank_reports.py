@@ -8,8 +8,6 @@ reads no more.
 
 from __future__ import annotations
 
-import random
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +15,7 @@ from tabforge.functions.hashing import bucket_bound, seeded_bucket
 from tabforge.functions.text import truncate_text
 from tabforge.operators.indexing import (category_cardinality, category_dictionary,
                                          unpivot_as_text)
+from tabforge.operators import split as splits
 from tabforge.operators.latest import current_contacts, distinct_deliveries
 from tabforge.operators.profile import approx_quantiles
 from tabforge.session import work_path
@@ -125,9 +124,7 @@ def category_bins(contacts: DataFrame) -> DataFrame:
 
 def split_seeded(contacts: DataFrame, seed: int = SPLIT_SEED, train_weight: float = 0.6) -> DataFrame:
     ids = contacts.select("contact_id").distinct()
-    return (ids.withColumn("bucket", seeded_bucket("contact_id", seed))
-            .withColumn("part", F.when(F.col("bucket") < F.lit(bucket_bound(train_weight)), "train")
-                        .otherwise("test")))
+    return splits.split_seeded(ids, "contact_id", [train_weight, 1 - train_weight], seed)
 
 
 def split_balance(contacts: DataFrame, seed: int = SPLIT_SEED, train_weight: float = 0.6) -> DataFrame:
@@ -141,13 +138,11 @@ def split_balance(contacts: DataFrame, seed: int = SPLIT_SEED, train_weight: flo
             .withColumn("part_share", _share_of_total("contacts")))
 
 
-def split_random(contacts: DataFrame, train_weight: float = 0.7, seed: int | None = None) -> DataFrame:
+def split_random(contacts: DataFrame, train_weight: float = 0.7) -> DataFrame:
     """Unseeded split: a seed is drawn per run, then each contact's side is a
     hash of its id and that seed, so a recomputed task puts it on the same side."""
-    seed = random.SystemRandom().randrange(1, 2 ** 31) if seed is None else seed
-    unit = F.pmod(F.xxhash64("contact_id", F.lit(seed)), F.lit(2 ** 53)) / F.lit(float(2 ** 53))
     ids = contacts.select("contact_id").distinct()
-    return ids.select("contact_id", F.when(unit < train_weight, "train").otherwise("test").alias("part"))
+    return splits.split_random(ids, "contact_id", [train_weight, 1 - train_weight])
 
 
 def balance_quantiles(contacts: DataFrame,
