@@ -17,14 +17,28 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+ROWS_PER_PARTITION = 1_000_000
+
+
+def layout_partitions(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
+    """Partitions for an iterative fit: one wave over the cluster's cores,
+    or more when partitions would exceed ``rows_per_partition`` rows.
+
+    Every iteration of a fit is a job over all partitions; a count beyond
+    the cores adds scheduling waves to each of them."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    rows = df.count()
+    return max(cores, -(-rows // rows_per_partition))
+
+
 def stable_layout(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
     """Hash-partition by key to a fixed count and sort within partitions.
 
     Seeded iterative fits depend on row layout; this makes the layout a
-    function of the data only, so a rerun gives the same model.
+    function of the data and the cluster size only, so a rerun gives the
+    same model.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    n = partitions or layout_partitions(df)
     return df.repartition(n, key).sortWithinPartitions(key)
 
 
