@@ -92,7 +92,12 @@ def apply_features(rows: DataFrame, indexer, category_counts: dict | None = None
 
 
 def prepare_features(rows: DataFrame) -> PreparedFeatures:
-    """Label and fifteen features over usable rows, dictionaries fitted on them."""
+    """Label and fifteen features over usable rows, dictionaries fitted on them.
+
+    The rows are checkpointed once: learning the dictionaries and applying
+    them then read the same materialised rows instead of recomputing the
+    latest delivery per contact twice."""
+    rows = rows.checkpoint(eager=True)
     dictionary, indexer, counts = fit_dictionaries(rows)
     return PreparedFeatures(apply_features(rows, indexer, counts), dictionary, indexer, counts)
 

@@ -43,7 +43,10 @@ def merge_latest(updates: DataFrame, target: str, keys: list[str], order_by: lis
     """
     spark = updates.sparkSession
     bucket = F.pmod(F.xxhash64(*keys), F.lit(bucket_count)).cast("int")
-    incoming = updates.withColumn("_bucket", bucket)
+    # The increment is reduced to one row per key first: that window keeps
+    # Spark's map-side group limit, so many copies of one key never cross
+    # the shuffle together.  Stored rows are already one per key.
+    incoming = latest_per_key(updates, keys, order_by).withColumn("_bucket", bucket)
     if path_exists(spark, target):
         touched = incoming.select("_bucket").distinct()
         stored = (spark.read.parquet(target)

@@ -80,3 +80,18 @@ def test_seeded_split_ignores_layout(spark, medium_dir):
     a = R.split_seeded_job(spark, medium_dir)
     b = R.split_seeded(a.select("contact_id").repartition(5).unionByName(a.select("contact_id")))
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_upsert_is_idempotent_and_order_free(spark, small_dir):
+    from tabforge.session import work_path
+    contacts = spark.read.parquet(f"{small_dir}/bank_contacts.parquet")
+    once = R.upsert_job(spark, small_dir)
+    target = work_path(spark, "test_upsert")
+    windows = R.load_windows(contacts, 3)
+    # Later deliveries first, then everything again: the table must not change.
+    for start, end in reversed(windows):
+        R.upsert_contacts(contacts.where((F.col("loaded_at") >= F.lit(start))
+                                         & (F.col("loaded_at") <= F.lit(end))), target)
+    again = R.upsert_contacts(contacts, target).select(*once.columns)
+    assert sorted(once.collect()) == sorted(again.collect())
+    assert again.count() == again.select("contact_id").distinct().count()
