@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tabforge.functions.hashing import bucket_bound, seeded_bucket
 from tabforge.operators import classify as C
+from tabforge.operators.cluster import stable_layout
 from tabforge.operators.indexing import (category_dictionary, dictionary_labels,
                                          indexer_from_labels, vector_slot_categories)
 from tabforge.operators.inspect import (logistic_weights, save_model, svm_weights, tree_nodes,
@@ -266,6 +267,27 @@ def tree_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> Da
     return predictions
 
 
+def tree_depth_curve_job(spark: SparkSession, tables_dir: str, max_depth: int = 5) -> DataFrame:
+    """Hold-out accuracy of the contact tree for each depth up to ``max_depth``
+    on the 70/30 split, beside the test part's majority share."""
+    table, _ = prepared_table(spark, tables_dir)
+    is_test = seeded_bucket(KEY, SPLIT_SEED) >= F.lit(bucket_bound(0.7))
+    data, _, _, bins = tree_inputs(table, ~is_test)
+    train = stable_layout(data.where(~is_test), KEY).persist()
+    test = data.where(is_test).persist()
+    majority = test.agg((F.greatest(F.sum((F.col("label") == 1).cast("int")),
+                                    F.sum((F.col("label") != 1).cast("int")))
+                         / F.count(F.lit(1))).alias("m")).first()["m"]
+    rows = []
+    for depth in range(1, max_depth + 1):
+        model = C.tree("tree_features", "label_idx", max_depth=depth, max_bins=bins).fit(train)
+        acc = C.accuracy_table(model.transform(test), "label_idx").first()["accuracy"]
+        rows.append((depth, int(model.numNodes), float(acc), float(majority)))
+    train.unpersist()
+    test.unpersist()
+    return spark.createDataFrame(rows, "depth int, nodes int, accuracy double, majority_share double")
+
+
 def tree_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     table, _ = prepared_table(spark, tables_dir)
     model, _, _ = fit_tree(table, bucket_bound(0.7))

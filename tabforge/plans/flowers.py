@@ -8,7 +8,7 @@ and anything else 3) used by the forest, and ordered substring rules
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabforge.functions.hashing import bucket_bound, seeded_bucket
@@ -71,7 +71,6 @@ def value_codes(samples: DataFrame) -> DataFrame:
 def label_index(samples: DataFrame) -> DataFrame:
     codes = clean_records(samples).select("species_code")
     counts = codes.groupBy("species_code").agg(F.count(F.lit(1)).alias("samples"))
-    from pyspark.sql import Window
     w = Window.orderBy(F.col("samples").desc(), F.col("label_text").asc())
     return (counts.withColumn("label_text", F.col("species_code").cast("string"))
             .select("species_code", "label_text", "samples",
@@ -202,6 +201,17 @@ def network_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return predictions
 
 
+def forest_importance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of the forest's impurity reduction owed to each measure.
+
+    The class is never an input, so the four measures share all of it."""
+    good, _ = feature_vectors(clean_records(flower_samples(spark, tables_dir)))
+    _, _, model = train_forest(good, "sample_id")
+    rows = [(i, m, float(w)) for i, (m, w) in
+            enumerate(zip(FLOWER_MEASURES, model.featureImportances.toArray()))]
+    return spark.createDataFrame(rows, "slot int, feature string, importance double")
+
+
 # ---- reference SQL (DuckDB) ---------------------------------------------------------
 
 DISTINCT_SAMPLES_SQL = "SELECT DISTINCT ON (sample_id) * FROM flower_samples"

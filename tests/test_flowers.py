@@ -85,3 +85,9 @@ def test_network_accuracy(spark, medium_dir):
     assert metrics.first().accuracy >= 0.85
     rows = predictions.collect()
     assert sum(r.code == r.predicted_code for r in rows) / len(rows) >= 0.85
+
+
+def test_forest_importance_covers_the_measures(spark, small_dir):
+    rows = Fl.forest_importance_job(spark, small_dir).collect()
+    assert [r.feature for r in rows] == ["sepal_length", "sepal_width", "petal_length", "petal_width"]
+    assert sum(r.importance for r in rows) == pytest.approx(1.0)

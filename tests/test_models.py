@@ -167,3 +167,10 @@ def test_exported_models_score_the_same(spark, small_dir):
     rows = B.model_export_job(spark, small_dir).collect()
     assert {r.artifact for r in rows} == {"svm", "logistic", "tree", "dictionaries"}
     assert all(r.mismatches == 0 and r.rows_checked > 0 for r in rows)
+
+
+def test_depth_curve_grows_with_depth(spark, small_dir):
+    rows = B.tree_depth_curve_job(spark, small_dir, max_depth=3).collect()
+    assert [r.depth for r in rows] == [1, 2, 3]
+    assert all(a.nodes <= b.nodes for a, b in zip(rows, rows[1:]))
+    assert all(0 <= r.accuracy <= 1 and r.majority_share >= 0.5 for r in rows)
