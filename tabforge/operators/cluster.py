@@ -18,27 +18,35 @@ from pyspark.sql import types as T
 
 
 ROWS_PER_PARTITION = 1_000_000
+# Below this many rows a partition costs more in per-iteration task
+# scheduling and tree-aggregation stages than it saves in compute.
+MIN_ROWS_PER_PARTITION = 25_000
 
 
-def layout_partitions(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
+def layout_partitions(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION,
+                      min_rows_per_partition: int = MIN_ROWS_PER_PARTITION) -> int:
     """Partitions for an iterative fit: one wave over the cluster's cores,
-    or more when partitions would exceed ``rows_per_partition`` rows.
+    or more when partitions would exceed ``rows_per_partition`` rows, or
+    fewer when they would hold under ``min_rows_per_partition`` rows.
 
     Every iteration of a fit is a job over all partitions; a count beyond
-    the cores adds scheduling waves to each of them."""
+    the cores adds scheduling waves to each of them, and tiny partitions
+    add tasks that cost more to schedule than their rows take to compute."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     rows = df.count()
-    return max(cores, -(-rows // rows_per_partition))
+    one_wave = min(cores, -(-rows // min_rows_per_partition))
+    return max(1, one_wave, -(-rows // rows_per_partition))
 
 
-def stable_layout(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+def stable_layout(df: DataFrame, key: str, partitions: int | None = None,
+                  min_rows_per_partition: int = MIN_ROWS_PER_PARTITION) -> DataFrame:
     """Hash-partition by key to a fixed count and sort within partitions.
 
     Seeded iterative fits depend on row layout; this makes the layout a
     function of the data and the cluster size only, so a rerun gives the
     same model.
     """
-    n = partitions or layout_partitions(df)
+    n = partitions or layout_partitions(df, min_rows_per_partition=min_rows_per_partition)
     return df.repartition(n, key).sortWithinPartitions(key)
 
 
@@ -50,6 +58,9 @@ def fit_kmeans_centres(df: DataFrame, feature_cols: list[str], k: int, seed: int
     The start is k-means|| with five rounds (Spark's default is two): on
     heavy-tailed spend the better start lets Lloyd iterations settle well
     within the iteration cap, so each centre ends at its members' mean.
+    The k-means|| start samples each partition, so the layout is part of
+    the seeded result: it always spans one wave over the cores (or more
+    partitions at scale), however few the rows.
 
     Sorting compares coordinates in feature order; a centre's position in
     the returned list is its cluster number.
@@ -58,7 +69,7 @@ def fit_kmeans_centres(df: DataFrame, feature_cols: list[str], k: int, seed: int
         raise ValueError("k-means needs k >= 2")
     data = df.select(*([key] if key else []), *[F.col(c).cast("double").alias(c) for c in feature_cols])
     if key:
-        data = stable_layout(data, key)
+        data = stable_layout(data, key, min_rows_per_partition=1)
     assembled = VectorAssembler(inputCols=feature_cols, outputCol="features").transform(data)
     assembled = assembled.select("features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
