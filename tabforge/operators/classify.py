@@ -16,12 +16,13 @@ from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, Logist
 from pyspark.ml.feature import (IndexToString, StandardScaler, StringIndexerModel,
                                 VectorAssembler, VectorIndexer)
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabforge.functions.hashing import bucket_bound, seeded_bucket
 from tabforge.operators.cluster import stable_layout
 from tabforge.operators.indexing import category_dictionary
+from tabforge.operators.inspect import tree_node_map
 
 # Trees refuse categorical slots with more values than bins; past this many
 # bins a column is treated as an error rather than silently slowing training.
@@ -89,29 +90,59 @@ def tree(features_col: str, label_col: str, max_depth: int = 5, max_bins: int =
                                   maxBins=max_bins, impurity="gini", minInstancesPerNode=1, seed=seed)
 
 
+def cut_tree_prediction(nodes: dict[int, dict], values: Column, depth: int) -> Column:
+    """The prediction of a tree cut at ``depth``, as a column expression.
+
+    ``nodes`` is :func:`tree_node_map` of the tree and ``values`` its
+    feature vector as an array.  A node at the cut answers with its own
+    majority class.  Trees grow level by level and a node's split never
+    depends on the depth limit, so this equals the prediction of the same
+    tree fitted with ``maxDepth = depth``: pruning there merges two leaves
+    only when they agree, and their parent's majority then agrees too.
+    """
+    def walk(node_id: int, left_depth: int) -> Column:
+        node = nodes[node_id]
+        if node["left"] < 0 or left_depth == 0:
+            return F.lit(float(node["prediction"]))
+        value = values.getItem(node["feature"])
+        goes_left = (value.isin(*[float(v) for v in node["values"]]) if node["categorical"]
+                     else value <= F.lit(float(node["values"][0])))
+        return F.when(goes_left, walk(node["left"], left_depth - 1)) \
+            .otherwise(walk(node["right"], left_depth - 1))
+    return walk(0, depth)
+
+
 def choose_tree_depth(train: DataFrame, features_col: str, label_col: str, key: str,
                       max_depth: int = 5, max_bins: int = 32, seed: int = 4321,
                       fit_weight: float = 0.8) -> int:
     """Pick a depth up to ``max_depth`` on a validation slice of the training part.
 
     A seeded hash of the key sets ``1 - fit_weight`` of the training rows
-    aside; trees of depth 1..max_depth are fitted on the rest and the depth
-    with the best validation accuracy (the shallower on ties) is returned.
-    The test part is never looked at.  Deep trees on many-valued categorical
-    slots fit noise in rare categories; this keeps them only when they help.
+    aside; one tree of ``max_depth`` is fitted on the rest, and the slice is
+    scored by that tree cut at every depth 1..max_depth in a single pass
+    (each cut equals the tree fitted to that depth).  The depth with the best
+    validation accuracy (the shallower on ties) is returned.  The test part
+    is never looked at.  Deep trees on many-valued categorical slots fit
+    noise in rare categories; this keeps them only when they help.
     """
     inner = seeded_bucket(key, seed) < F.lit(bucket_bound(fit_weight))
     data = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fit_part, check_part = data.where(inner), data.where(~inner)
-        best_depth, best_acc = max_depth, -1.0
-        for depth in range(1, max_depth + 1):
-            model = tree(features_col, label_col, max_depth=depth, max_bins=max_bins).fit(fit_part)
-            acc = accuracy_table(model.transform(check_part), label_col).first()["accuracy"]
-            if acc is not None and acc > best_acc + 1e-12:
-                best_depth, best_acc = depth, acc
+        model = tree(features_col, label_col, max_depth=max_depth, max_bins=max_bins).fit(fit_part)
+        nodes = tree_node_map(train.sparkSession, model)
+        scored = check_part.select(F.col(label_col).cast("double").alias("_label"),
+                                   vector_to_array(F.col(features_col)).alias("_values"))
+        hits = [F.avg((cut_tree_prediction(nodes, F.col("_values"), d) == F.col("_label"))
+                      .cast("double")).alias(f"d{d}") for d in range(1, max_depth + 1)]
+        accuracies = scored.agg(*hits).first()
     finally:
         data.unpersist()
+    best_depth, best_acc = max_depth, -1.0
+    for depth in range(1, max_depth + 1):
+        acc = accuracies[f"d{depth}"]
+        if acc is not None and acc > best_acc + 1e-12:
+            best_depth, best_acc = depth, acc
     return best_depth
 
 

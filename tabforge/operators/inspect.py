@@ -56,6 +56,19 @@ def tree_nodes(spark: SparkSession, model, path: str | None = None) -> DataFrame
         F.when(~internal, F.col("prediction")).alias("prediction"))
 
 
+def tree_node_map(spark: SparkSession, model) -> dict[int, dict]:
+    """Every node of a depth-bounded tree by id, internal nodes with their own
+    (majority) prediction.  A tree of depth d has at most 2^(d+1) - 1 nodes."""
+    nodes = spark.read.parquet(f"{save_model(spark, model, 'tree')}/data")
+    rows = nodes.select(
+        F.col("id").cast("int").alias("node"), "prediction",
+        F.col("leftChild").cast("int").alias("left"), F.col("rightChild").cast("int").alias("right"),
+        F.col("split.featureIndex").cast("int").alias("feature"),
+        F.col("split.leftCategoriesOrThreshold").alias("values"),
+        (F.col("split.numCategories") >= 0).alias("categorical")).collect()
+    return {r["node"]: r.asDict() for r in rows}
+
+
 def tree_text(spark: SparkSession, model) -> DataFrame:
     """The tree as indented if-else text, one row per line."""
     lines = model.toDebugString.splitlines()

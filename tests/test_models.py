@@ -174,3 +174,23 @@ def test_depth_curve_grows_with_depth(spark, small_dir):
     assert [r.depth for r in rows] == [1, 2, 3]
     assert all(a.nodes <= b.nodes for a, b in zip(rows, rows[1:]))
     assert all(0 <= r.accuracy <= 1 and r.majority_share >= 0.5 for r in rows)
+
+
+@pytest.mark.parametrize("which", ["medium", "odd"])
+def test_cut_tree_equals_tree_fitted_to_that_depth(spark, medium_dir, data_root, which):
+    from pyspark.ml.functions import vector_to_array
+    from tabforge.functions.hashing import bucket_bound, seeded_bucket
+    from tabforge.operators.inspect import tree_node_map
+    tables = medium_dir if which == "medium" else f"{data_root}/odd"
+    table, _ = B.prepared_table(spark, tables)
+    is_test = seeded_bucket(B.KEY, B.SPLIT_SEED) >= F.lit(bucket_bound(0.7))
+    data, _, _, bins = B.tree_inputs(table, ~is_test)
+    train, check = data.where(~is_test).persist(), data.where(is_test)
+    deepest = C.tree("tree_features", "label_idx", max_depth=4, max_bins=bins).fit(train)
+    nodes = tree_node_map(spark, deepest)
+    for depth in range(1, 5):
+        fitted = C.tree("tree_features", "label_idx", max_depth=depth, max_bins=bins).fit(train)
+        scored = fitted.transform(check).withColumn("_values", vector_to_array("tree_features"))
+        cut = C.cut_tree_prediction(nodes, F.col("_values"), depth)
+        assert scored.where(cut != F.col("prediction")).count() == 0
+    train.unpersist()
