@@ -112,6 +112,21 @@ def cut_tree_prediction(nodes: dict[int, dict], values: Column, depth: int) -> C
     return walk(0, depth)
 
 
+def cut_tree_size(nodes: dict[int, dict], depth: int) -> int:
+    """Nodes of the tree cut at ``depth`` once two leaf children that predict
+    the same class are merged into their parent, bottom-up, as a fit does."""
+    def walk(node_id: int, left_depth: int) -> tuple[int, float | None]:
+        node = nodes[node_id]
+        if node["left"] < 0 or left_depth == 0:
+            return 1, float(node["prediction"])
+        left_size, left_leaf = walk(node["left"], left_depth - 1)
+        right_size, right_leaf = walk(node["right"], left_depth - 1)
+        if left_leaf is not None and left_leaf == right_leaf:
+            return 1, left_leaf
+        return 1 + left_size + right_size, None
+    return walk(0, depth)[0]
+
+
 def choose_tree_depth(train: DataFrame, features_col: str, label_col: str, key: str,
                       max_depth: int = 5, max_bins: int = 32, seed: int = 4321,
                       fit_weight: float = 0.8) -> int:

@@ -16,16 +16,16 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassificationModel, LinearSVCModel,
                                        LogisticRegressionModel)
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.functions.hashing import bucket_bound, seeded_bucket
 from tabforge.operators import classify as C
-from tabforge.operators.cluster import stable_layout
 from tabforge.operators.indexing import (category_dictionary, dictionary_labels,
                                          indexer_from_labels, vector_slot_categories)
-from tabforge.operators.inspect import (logistic_weights, save_model, svm_weights, tree_nodes,
-                                        tree_text)
+from tabforge.operators.inspect import (logistic_weights, save_model, svm_weights, tree_node_map,
+                                        tree_nodes, tree_text)
 from tabforge.operators.latest import current_contacts
 from tabforge.session import work_path
 from tabforge.sources.sinks import write_table
@@ -269,22 +269,26 @@ def tree_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> Da
 
 def tree_depth_curve_job(spark: SparkSession, tables_dir: str, max_depth: int = 5) -> DataFrame:
     """Hold-out accuracy of the contact tree for each depth up to ``max_depth``
-    on the 70/30 split, beside the test part's majority share."""
+    on the 70/30 split, beside the test part's majority share.
+
+    One tree of ``max_depth`` is fitted; each shallower tree is that tree
+    cut at its depth (the same tree a fit to that depth gives), so the test
+    part is scored for every depth in one pass."""
     table, _ = prepared_table(spark, tables_dir)
     is_test = seeded_bucket(KEY, SPLIT_SEED) >= F.lit(bucket_bound(0.7))
     data, _, _, bins = tree_inputs(table, ~is_test)
-    train = stable_layout(data.where(~is_test), KEY).persist()
-    test = data.where(is_test).persist()
-    majority = test.agg((F.greatest(F.sum((F.col("label") == 1).cast("int")),
-                                    F.sum((F.col("label") != 1).cast("int")))
-                         / F.count(F.lit(1))).alias("m")).first()["m"]
-    rows = []
-    for depth in range(1, max_depth + 1):
-        model = C.tree("tree_features", "label_idx", max_depth=depth, max_bins=bins).fit(train)
-        acc = C.accuracy_table(model.transform(test), "label_idx").first()["accuracy"]
-        rows.append((depth, int(model.numNodes), float(acc), float(majority)))
-    train.unpersist()
-    test.unpersist()
+    model = C.fit_on(data.where(~is_test), C.tree("tree_features", "label_idx",
+                                                  max_depth=max_depth, max_bins=bins), key=KEY)
+    nodes = tree_node_map(spark, model)
+    test = data.where(is_test).select(F.col("label"), F.col("label_idx"),
+                                      vector_to_array(F.col("tree_features")).alias("_values"))
+    hits = [F.avg((C.cut_tree_prediction(nodes, F.col("_values"), d) == F.col("label_idx"))
+                  .cast("double")).alias(f"d{d}") for d in range(1, max_depth + 1)]
+    majority = (F.greatest(F.sum((F.col("label") == 1).cast("int")),
+                           F.sum((F.col("label") != 1).cast("int"))) / F.count(F.lit(1)))
+    scores = test.agg(majority.alias("majority"), *hits).first()
+    rows = [(d, C.cut_tree_size(nodes, d), scores[f"d{d}"], scores["majority"])
+            for d in range(1, max_depth + 1)]
     return spark.createDataFrame(rows, "depth int, nodes int, accuracy double, majority_share double")
 
 
