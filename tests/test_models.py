@@ -193,4 +193,5 @@ def test_cut_tree_equals_tree_fitted_to_that_depth(spark, medium_dir, data_root,
         scored = fitted.transform(check).withColumn("_values", vector_to_array("tree_features"))
         cut = C.cut_tree_prediction(nodes, F.col("_values"), depth)
         assert scored.where(cut != F.col("prediction")).count() == 0
+        assert C.cut_tree_size(nodes, depth) == fitted.numNodes
     train.unpersist()
