@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 
 import numpy as np
@@ -102,3 +103,41 @@ def test_cluster_assignment_agrees_with_segments(spark, small_dir):
         assert per.get(k) is None and r.customers == 0 or per[k].n == r.customers
         if k in per:
             assert per[k].cost == pytest.approx(r.cost, rel=1e-9)
+
+
+def _half_of(customer_id: int) -> str:
+    digest = hashlib.md5(f"{W.STABILITY_SEED}:{customer_id}".encode()).hexdigest()
+    return "a" if int(digest[:8], 16) < 2 ** 31 else "b"
+
+
+@pytest.mark.parametrize("which", ["medium", "odd"])
+def test_segment_stability_brute_force(spark, medium_dir, data_root, which):
+    tables = medium_dir if which == "medium" else f"{data_root}/odd"
+    rows = W.segment_stability_job(spark, tables).collect()
+    full = np.array([[getattr(r, c) for c in W.CENTRE_COLUMNS]
+                     for r in W.customer_segments_job(spark, tables).collect()])
+    good, _ = W.complete_customers(spark.read.parquet(f"{tables}/wholesale_spend.parquet"))
+    pdf = good.toPandas()
+    x = pdf[SPEND_FAMILIES].to_numpy()
+    halves = np.array([_half_of(int(c)) for c in pdf["customer_id"]])
+    full_segment = ((x[:, None, :] - full[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+    assert sum(r.customers for r in rows) == len(pdf)
+    for half in ("a", "b"):
+        mine = sorted((r for r in rows if r.half == half), key=lambda r: r.cluster)
+        assert [r.cluster for r in mine] == list(range(len(mine)))
+        centres = np.array([[getattr(r, c) for c in W.CENTRE_COLUMNS] for r in mine])
+        assert [list(c) for c in centres] == sorted(list(c) for c in centres)
+        hx, hfull = x[halves == half], full_segment[halves == half]
+        d = ((hx[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+        nearest = d.argmin(axis=1)
+        for r in mine:
+            members = nearest == r.cluster
+            assert r.customers == members.sum()
+            assert r.cost == pytest.approx(d[members, r.cluster].sum(), rel=1e-9)
+            gaps = np.sqrt(((full - centres[r.cluster]) ** 2).sum(axis=1))
+            assert r.full_cluster == int(gaps.argmin())
+            assert r.shift == pytest.approx(gaps.min(), rel=1e-9)
+            if members.any():
+                assert r.agreement == pytest.approx((hfull[members] == r.full_cluster).mean())
+            else:
+                assert r.agreement is None
