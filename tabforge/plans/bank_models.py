@@ -339,6 +339,8 @@ def comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
              / F.count(F.lit(1))).alias("majority_share"))
         row = row.select(F.lit(name).alias("model"), "*")
         out = row if out is None else out.unionByName(row)
+    # Five rows, one per model; kept on the driver so that every later action
+    # on the result does not refit all five models.
     return spark.createDataFrame(out.collect(), out.schema)
 
 

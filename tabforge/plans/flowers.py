@@ -212,6 +212,33 @@ def forest_importance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "slot int, feature string, importance double")
 
 
+def confusion_table(predictions: DataFrame, actual_col: str = "species_code",
+                    predicted_col: str = "predicted_code") -> DataFrame:
+    """Held-out samples per (actual, predicted) class pair that occurs, with
+    the pair's share of its actual class (recall on the diagonal) and of its
+    predicted class (precision on the diagonal).
+
+    The pair counts are one partial aggregation; the shares are windows over
+    that grouped result, which holds at most classes x classes rows."""
+    pairs = predictions.groupBy(F.col(actual_col).alias("actual_code"),
+                                F.col(predicted_col).alias("predicted_code")) \
+        .agg(F.count(F.lit(1)).alias("samples"))
+    by_actual, by_predicted = Window.partitionBy("actual_code"), Window.partitionBy("predicted_code")
+    return pairs.select(
+        "actual_code", "predicted_code", "samples",
+        (F.col("samples") / F.sum("samples").over(by_actual)).alias("share_of_actual"),
+        (F.col("samples") / F.sum("samples").over(by_predicted)).alias("share_of_predicted")) \
+        .orderBy("actual_code", "predicted_code")
+
+
+def forest_confusion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which species the 10-tree forest confuses on the 70/30 seeded split."""
+    good, _ = feature_vectors(clean_records(flower_samples(spark, tables_dir)))
+    predictions, _, _ = train_forest(good, "sample_id")
+    return confusion_table(predictions.withColumn(
+        "predicted_code", F.col("predicted_label").cast("double")))
+
+
 # ---- reference SQL (DuckDB) ---------------------------------------------------------
 
 DISTINCT_SAMPLES_SQL = "SELECT DISTINCT ON (sample_id) * FROM flower_samples"

@@ -91,3 +91,24 @@ def test_forest_importance_covers_the_measures(spark, small_dir):
     rows = Fl.forest_importance_job(spark, small_dir).collect()
     assert [r.feature for r in rows] == ["sepal_length", "sepal_width", "petal_length", "petal_width"]
     assert sum(r.importance for r in rows) == pytest.approx(1.0)
+
+
+@pytest.mark.parametrize("which", ["medium", "odd"])
+def test_forest_confusion_brute_force(spark, medium_dir, data_root, which):
+    tables = medium_dir if which == "medium" else f"{data_root}/odd"
+    rows = Fl.forest_confusion_job(spark, tables).collect()
+    good, _ = Fl.feature_vectors(Fl.clean_records(
+        spark.read.parquet(f"{tables}/flower_samples.parquet")))
+    predictions, metrics, _ = Fl.train_forest(good, "sample_id")
+    pdf = predictions.toPandas()
+    pdf["predicted_code"] = pdf["predicted_label"].astype(float)
+    counts = pdf.groupby(["species_code", "predicted_code"]).size()
+    assert {(r.actual_code, r.predicted_code): r.samples for r in rows} == \
+        {k: int(v) for k, v in counts.items()}
+    actual_totals = pdf.groupby("species_code").size()
+    predicted_totals = pdf.groupby("predicted_code").size()
+    for r in rows:
+        assert r.share_of_actual == pytest.approx(r.samples / actual_totals[r.actual_code])
+        assert r.share_of_predicted == pytest.approx(r.samples / predicted_totals[r.predicted_code])
+    hits = sum(r.samples for r in rows if r.actual_code == r.predicted_code)
+    assert hits / len(pdf) == pytest.approx(metrics.first().accuracy)
