@@ -304,8 +304,9 @@ def tree_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tree_text(spark, model)
 
 
-def comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every classifier on the same 60/40 split, against the majority share."""
+def scored_models(spark: SparkSession, tables_dir: str) -> list[tuple[str, DataFrame]]:
+    """Every classifier fitted on the same 60/40 split: ``(model, test rows)``
+    pairs whose rows carry ``target`` and ``predicted`` (1 = subscribed)."""
     table, _ = prepared_table(spark, tables_dir)
     table = table.persist()
     data = with_target(table).withColumn("part", split_part())
@@ -329,21 +330,63 @@ def comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         results.append((name, scored.select(
             target_column().alias("target"),
             F.when(F.col("predicted_label") == "1", 1).otherwise(0).alias("predicted"))))
+    return results
+
 
+def _one_row_per_model(spark: SparkSession, results: list[tuple[str, DataFrame]],
+                       *aggregates) -> DataFrame:
     out = None
     for name, scored in results:
-        row = scored.agg(
-            F.count(F.lit(1)).alias("test_rows"),
-            F.avg((F.col("target") == F.col("predicted")).cast("double")).alias("accuracy"),
-            (F.greatest(F.sum("target"), F.count(F.lit(1)) - F.sum("target"))
-             / F.count(F.lit(1))).alias("majority_share"))
-        row = row.select(F.lit(name).alias("model"), "*")
+        row = scored.agg(*aggregates).select(F.lit(name).alias("model"), "*")
         out = row if out is None else out.unionByName(row)
-    # Five rows, one per model; kept on the driver so that every later action
-    # on the result does not refit all five models.
+    # One row per model; kept on the driver so that every later action on
+    # the result does not refit the models.
     return spark.createDataFrame(out.collect(), out.schema)
 
 
+def comparison_table(spark: SparkSession, results: list[tuple[str, DataFrame]]) -> DataFrame:
+    """Test rows, accuracy and majority share of each scored model."""
+    return _one_row_per_model(
+        spark, results,
+        F.count(F.lit(1)).alias("test_rows"),
+        F.avg((F.col("target") == F.col("predicted")).cast("double")).alias("accuracy"),
+        (F.greatest(F.sum("target"), F.count(F.lit(1)) - F.sum("target"))
+         / F.count(F.lit(1))).alias("majority_share"))
+
+
+def confusion_counts(spark: SparkSession, results: list[tuple[str, DataFrame]]) -> DataFrame:
+    """Confusion counts of each scored model with precision, recall and F1
+    of the subscribed class; a ratio with no rows under it is null."""
+    def hits(target: int, predicted: int):
+        return F.sum(((F.col("target") == target) & (F.col("predicted") == predicted))
+                     .cast("long"))
+    counts = _one_row_per_model(
+        spark, results, F.count(F.lit(1)).alias("test_rows"),
+        hits(1, 1).alias("true_pos"), hits(0, 1).alias("false_pos"),
+        hits(0, 0).alias("true_neg"), hits(1, 0).alias("false_neg"))
+    precision = F.when(F.col("true_pos") + F.col("false_pos") > 0,
+                       F.col("true_pos") / (F.col("true_pos") + F.col("false_pos")))
+    recall = F.when(F.col("true_pos") + F.col("false_neg") > 0,
+                    F.col("true_pos") / (F.col("true_pos") + F.col("false_neg")))
+    return (counts.withColumn("precision", precision).withColumn("recall", recall)
+            .withColumn("f1", F.when(F.col("precision") + F.col("recall") > 0,
+                                     2 * F.col("precision") * F.col("recall")
+                                     / (F.col("precision") + F.col("recall")))))
+
+
+def comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every classifier on the same 60/40 split, against the majority share."""
+    return comparison_table(spark, scored_models(spark, tables_dir))
+
+
+def confusion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every classifier on the same 60/40 split: how many subscribers each finds.
+
+    Few contacts subscribe, so accuracy alone can sit at the majority share
+    while a model finds none of them; recall and precision show it."""
+    return confusion_counts(spark, scored_models(spark, tables_dir))
+
+
 def scoring_pipeline(spark: SparkSession, tables_dir: str, out: str | None = None
                      ) -> tuple[PipelineModel, str, DataFrame]:
     """Train on labelled current contacts; save dictionaries and the pipeline

@@ -195,3 +195,28 @@ def test_cut_tree_equals_tree_fitted_to_that_depth(spark, medium_dir, data_root,
         assert scored.where(cut != F.col("prediction")).count() == 0
         assert C.cut_tree_size(nodes, depth) == fitted.numNodes
     train.unpersist()
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_comparison_and_confusion_brute_force(spark, small_dir, data_root, which):
+    tables = small_dir if which == "small" else f"{data_root}/odd"
+    results = [(name, scored.persist()) for name, scored in B.scored_models(spark, tables)]
+    comparison = {r.model: r for r in B.comparison_table(spark, results).collect()}
+    confusion = {r.model: r for r in B.confusion_counts(spark, results).collect()}
+    assert list(comparison) == list(confusion) == ["mlp", "svm", "logistic", "tree", "forest"]
+    for name, scored in results:
+        pdf = scored.toPandas()
+        t, p = pdf["target"], pdf["predicted"]
+        tp, fp = int(((t == 1) & (p == 1)).sum()), int(((t == 0) & (p == 1)).sum())
+        tn, fn = int(((t == 0) & (p == 0)).sum()), int(((t == 1) & (p == 0)).sum())
+        c, m = confusion[name], comparison[name]
+        assert (c.test_rows, c.true_pos, c.false_pos, c.true_neg, c.false_neg) == \
+            (len(pdf), tp, fp, tn, fn)
+        assert c.precision == (pytest.approx(tp / (tp + fp)) if tp + fp else None)
+        assert c.recall == (pytest.approx(tp / (tp + fn)) if tp + fn else None)
+        if c.precision and c.recall:
+            assert c.f1 == pytest.approx(2 * c.precision * c.recall / (c.precision + c.recall))
+        assert m.test_rows == len(pdf)
+        assert m.accuracy == pytest.approx((tp + tn) / len(pdf))
+        assert m.majority_share == pytest.approx(max(tp + fn, tn + fp) / len(pdf))
+        scored.unpersist()
