@@ -73,3 +73,10 @@ def species_exact_code(col: str | Column = "species") -> Column:
 
 def species_contains_code(col: str | Column = "species") -> Column:
     return recode_contains(col, SPECIES_CONTAINS_RULES, SPECIES_CONTAINS_DEFAULT)
+
+
+def sales_channel(col: str | Column = "channel", missing: str = "unknown") -> Column:
+    """Sales channel in one spelling: trimmed lower case, ``missing`` for null
+    or blank (``'HORECA '`` and ``'Retail'`` become ``'horeca'`` and ``'retail'``)."""
+    cleaned = F.lower(F.trim(_col(col)))
+    return F.when(cleaned.isNull() | (cleaned == ""), F.lit(missing)).otherwise(cleaned)

@@ -141,3 +141,26 @@ def test_segment_stability_brute_force(spark, medium_dir, data_root, which):
                 assert r.agreement == pytest.approx((hfull[members] == r.full_cluster).mean())
             else:
                 assert r.agreement is None
+
+
+@pytest.mark.parametrize("which", ["medium", "odd"])
+def test_segment_channel_mix_brute_force(spark, medium_dir, data_root, which):
+    tables = medium_dir if which == "medium" else f"{data_root}/odd"
+    rows = W.segment_channel_mix_job(spark, tables).collect()
+    full = np.array([[getattr(r, c) for c in W.CENTRE_COLUMNS]
+                     for r in W.customer_segments_job(spark, tables).collect()])
+    pdf = spark.read.parquet(f"{tables}/wholesale_spend.parquet").toPandas()
+    pdf = pdf.sort_values("reported_at", kind="stable").groupby("customer_id").tail(1)
+    pdf = pdf.dropna(subset=SPEND_FAMILIES)
+    x = pdf[SPEND_FAMILIES].to_numpy(dtype=float)
+    pdf["cluster"] = ((x[:, None, :] - full[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+    channel = pdf["channel"].str.strip().str.lower()
+    pdf["clean"] = channel.where(channel.notna() & (channel != ""), "unknown")
+    counts = pdf.groupby(["cluster", "clean"]).size()
+    assert [(r.cluster, r.channel) for r in rows] == sorted(counts.index)
+    seg_totals, chan_totals = pdf.groupby("cluster").size(), pdf.groupby("clean").size()
+    for r in rows:
+        assert r.customers == counts[(r.cluster, r.channel)]
+        assert r.share_of_segment == pytest.approx(r.customers / seg_totals[r.cluster])
+        assert r.share_of_channel == pytest.approx(r.customers / chan_totals[r.channel])
+    assert {r.channel for r in rows} <= {"horeca", "retail", "unknown"}
