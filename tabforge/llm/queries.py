@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabforge.llm import decontaminate, mixing, quality_rules, secrets
+from tabforge.llm import decontaminate, mixing, quality_rules, secrets, suffix_dedup, window_dedup
 from tabforge.session import work_path
 from tabforge.sources.tables import read_table
 
@@ -53,3 +53,15 @@ def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", *[F.size(of(k)).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")],
         F.sha2(listed(of("assign", "access", "hex")), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"))
+
+
+def repeated_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of each document left after removing 13-word passages that a smaller document holds."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    return window_dedup.remove_repeats(docs, with_text=False).drop("spans", "kept_text")
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of each document left after removing 50-byte strings that a smaller document holds."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    return suffix_dedup.remove_repeats(docs, with_text=False).drop("spans", "kept_text")
