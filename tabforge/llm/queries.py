@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabforge.llm import decontaminate, mixing, quality_rules, secrets, suffix_dedup, window_dedup
+from tabforge.llm import (decontaminate, labelled, mixing, near_dedup, quality_model, quality_rules,
+                          secrets, suffix_dedup, toxicity, window_dedup)
 from tabforge.session import work_path
 from tabforge.sources.tables import read_table
 
@@ -65,3 +66,28 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes of each document left after removing 50-byte strings that a smaller document holds."""
     docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
     return suffix_dedup.remove_repeats(docs, with_text=False).drop("spans", "kept_text")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates each document belongs to, and whether it is the one to keep."""
+    return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of each document, by a model that never saw the labels of every fifth one."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    held_out = labelled.fold("doc_id", 5) == 0
+    labels = read_table(spark, tables_dir, "labels", ["doc_id", "toxic"]).where(~held_out)
+    score = toxicity.fit_toxicity_model(docs, labels).column("text")
+    return docs.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of each document, by a model that never saw the labels of every fourth one."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    held_out = labelled.fold("doc_id", 4) == 2
+    labels = read_table(spark, tables_dir, "labels", ["doc_id", "quality"]).where(~held_out)
+    score = quality_model.fit_quality_model(docs, labels).column("text")
+    return docs.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.7).cast("int"))

@@ -85,6 +85,9 @@ def scan_secrets(docs: DataFrame, ledger: str, key: str = "doc_id", text: str =
 def _masked(texts: pd.Series, spans: pd.Series) -> pd.Series:
     out = []
     for text, found in zip(texts, spans):
+        if text is None or found is None:
+            out.append(text)
+            continue
         parts, end = [], 0
         for start, stop in sorted((s["value_start"], s["value_end"]) for s in found):
             if start >= end:

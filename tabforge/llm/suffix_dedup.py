@@ -44,12 +44,12 @@ RESULT_TYPE = ("id long, n_bytes long, n_removed long, n_spans long, spans array
 
 
 def chosen_points(chunk: Chunk, match: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of every ``match``-byte string inside a document: its start, and the entry and the number
-    (rising) of the point it picks."""
+    """Starts of all ``match``-byte strings inside a document; of each point that they pick, the
+    number of its first string, and its entry."""
     grams = window_hashes(BYTE_VALUES[np.frombuffer(chunk.data, np.uint8)], POINT_BYTES)
     width = match - POINT_BYTES + 1
     if len(grams) < width:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     low = np.uint64((1 << len(grams).bit_length()) - 1)
     best = (grams & ~low) | np.arange(len(grams), dtype=np.uint64)  # of equal grams, the leftmost
     span = 1
@@ -61,7 +61,8 @@ def chosen_points(chunk: Chunk, match: int) -> tuple[np.ndarray, np.ndarray, np.
     inside = np.arange(len(best)) + match <= np.repeat(chunk.ends, sizes)[:len(best)]
     starts = np.flatnonzero(inside)
     points = (best[starts] & low).astype(np.int64)
-    return starts, grams[points] & ~SHORT, points
+    first = np.flatnonzero(np.diff(points, prepend=-1))
+    return starts, first, grams[points[first]] & ~SHORT
 
 
 class SuffixArrayFamily:
@@ -148,17 +149,14 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", mat
         return key_rows(chunk.number, *smallest_holder(whole_texts(chunk), chunk.ids), copy_bits)
 
     def array_of(chunk: Chunk, found: pd.DataFrame) -> pd.DataFrame:
-        starts, entries, points = chosen_points(chunk, match)
-        used = ~copies(chunk, found)[chunk.owners(starts)] & (np.diff(points, prepend=-1) != 0)
-        entries = np.unique(entries[used])
+        starts, first, entries = chosen_points(chunk, match)
+        entries = np.unique(entries[~copies(chunk, found)[chunk.owners(starts[first])]])
         return key_rows(chunk.number, entries, np.full(len(entries), chunk.number), point_bits)
 
     def candidates(chunk: Chunk, found: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
         """Starts and hashes of the strings whose point occurs in more than one document."""
-        starts, entries, points = chosen_points(chunk, match)
-        owners = chunk.owners(starts)
-        used = ~copies(chunk, found)[owners]
-        starts, entries, owners = starts[used], entries[used], owners[used]
+        starts, first, entries = chosen_points(chunk, match)
+        owners = chunk.owners(starts[first])
         distinct, place = np.unique(entries, return_inverse=True)
         low = np.full(len(distinct), len(chunk.ids))
         high = np.zeros(len(distinct), np.int64)
@@ -167,7 +165,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", mat
         shared = low < high
         for row in found[found["kind"] == "point"].itertuples():
             shared[np.searchsorted(distinct, read_sorted(row.flags))] = True
-        starts = starts[shared[place]]
+        used = shared[place] & ~copies(chunk, found)[owners]
+        starts = starts[np.repeat(used, np.diff(first, append=len(starts)))]
         sums = prefix_hashes(BYTE_VALUES[np.frombuffer(chunk.data, np.uint8)])
         return starts, range_hashes(sums, starts, starts + match)
 
