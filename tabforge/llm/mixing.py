@@ -82,7 +82,7 @@ def source_plan(tokens_by_source: DataFrame, target_entropy: float, max_passes:
     exponent = mixing_exponent(shares, target_entropy, max_passes, budget_ratio)
     plan = []
     for r, weight in zip(rows, tempered(shares, exponent)):
-        budget = int(weight * total * budget_ratio)
+        budget = round(weight * total * budget_ratio)
         passes = budget // r["tokens"] if r["tokens"] else 1
         plan.append((r["source"], weight, r["tokens"] / budget if budget else 1.0, int(passes),
                      budget - passes * r["tokens"], max(1, math.ceil(r["tokens"] / block_tokens))))
