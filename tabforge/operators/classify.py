@@ -24,10 +24,6 @@ from tabforge.operators.cluster import stable_layout
 from tabforge.operators.indexing import category_dictionary
 from tabforge.operators.inspect import tree_node_map
 
-# Trees refuse categorical slots with more values than bins; past this many
-# bins a column is treated as an error rather than silently slowing training.
-MAX_TREE_BINS = 1024
-
 
 def check_no_leakage(feature_cols: list[str], label_cols: list[str]) -> None:
     """Reject a feature list that contains the class."""
@@ -192,14 +188,14 @@ def max_categories_in(df: DataFrame, vector_col: str) -> tuple[int, int | None]:
     return best, slot
 
 
-def bins_for(df: DataFrame, vector_col: str, slot_names: list[str], default_bins: int = 32,
-             max_bins: int = MAX_TREE_BINS) -> int:
-    """Bins that cover every categorical slot, or an error naming the column."""
+def bins_for(df: DataFrame, vector_col: str, slot_names: list[str], default_bins: int = 32) -> int:
+    """Bins that cover every categorical slot.  A split needs as many rows as bins, so a slot
+    with more categories than rows is an error that names its column."""
     needed, slot = max_categories_in(df, vector_col)
-    if needed > max_bins:
+    if needed > default_bins and df.limit(needed).count() < needed:
         name = slot_names[slot] if slot is not None and slot < len(slot_names) else str(slot)
         raise ValueError(f"categorical feature {name!r} has {needed} categories, more than "
-                         f"the {max_bins} bins a tree may use")
+                         f"there are rows to train on")
     return max(default_bins, needed)
 
 

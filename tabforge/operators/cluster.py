@@ -21,21 +21,21 @@ ROWS_PER_PARTITION = 1_000_000
 # Below this many rows a partition costs more in per-iteration task
 # scheduling and tree-aggregation stages than it saves in compute.
 MIN_ROWS_PER_PARTITION = 25_000
+# A small fit's partitions; fixed, so that every cluster gives the same model.
+BASE_PARTITIONS = 8
 
 
 def layout_partitions(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION,
                       min_rows_per_partition: int = MIN_ROWS_PER_PARTITION) -> int:
-    """Partitions for an iterative fit: one wave over the cluster's cores,
-    or more when partitions would exceed ``rows_per_partition`` rows, or
-    fewer when they would hold under ``min_rows_per_partition`` rows.
-
-    Every iteration of a fit is a job over all partitions; a count beyond
-    the cores adds scheduling waves to each of them, and tiny partitions
-    add tasks that cost more to schedule than their rows take to compute."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    """Partitions for an iterative fit, from the number of rows alone: seeded
+    fits depend on the layout, so it must not follow the cluster's cores.
+
+    A few base partitions, more when they would exceed ``rows_per_partition``
+    rows, fewer when they would hold under ``min_rows_per_partition``: tiny
+    partitions cost more to schedule in every iteration than to compute."""
     rows = df.count()
-    one_wave = min(cores, -(-rows // min_rows_per_partition))
-    return max(1, one_wave, -(-rows // rows_per_partition))
+    base = min(BASE_PARTITIONS, -(-rows // min_rows_per_partition))
+    return max(1, base, -(-rows // rows_per_partition))
 
 
 def stable_layout(df: DataFrame, key: str, partitions: int | None = None,
@@ -43,8 +43,7 @@ def stable_layout(df: DataFrame, key: str, partitions: int | None = None,
     """Hash-partition by key to a fixed count and sort within partitions.
 
     Seeded iterative fits depend on row layout; this makes the layout a
-    function of the data and the cluster size only, so a rerun gives the
-    same model.
+    function of the data only, so a rerun gives the same model anywhere.
     """
     n = partitions or layout_partitions(df, min_rows_per_partition=min_rows_per_partition)
     return df.repartition(n, key).sortWithinPartitions(key)
@@ -59,8 +58,8 @@ def fit_kmeans_centres(df: DataFrame, feature_cols: list[str], k: int, seed: int
     heavy-tailed spend the better start lets Lloyd iterations settle well
     within the iteration cap, so each centre ends at its members' mean.
     The k-means|| start samples each partition, so the layout is part of
-    the seeded result: it always spans one wave over the cores (or more
-    partitions at scale), however few the rows.
+    the seeded result: it has the base partitions (or more at scale),
+    however few the rows.
 
     Sorting compares coordinates in feature order; a centre's position in
     the returned list is its cluster number.

@@ -27,7 +27,7 @@ from tabforge.operators.indexing import (category_dictionary, dictionary_labels,
 from tabforge.operators.inspect import (logistic_weights, save_model, svm_weights, tree_node_map,
                                         tree_nodes, tree_text)
 from tabforge.operators.latest import current_contacts
-from tabforge.session import work_path
+from tabforge.session import checkpointed, work_path
 from tabforge.sources.sinks import write_table
 from tabforge.sources.tables import bank_contacts
 
@@ -98,7 +98,7 @@ def prepare_features(rows: DataFrame) -> PreparedFeatures:
     The rows are checkpointed once: learning the dictionaries and applying
     them then read the same materialised rows instead of recomputing the
     latest delivery per contact twice."""
-    rows = rows.checkpoint(eager=True)
+    rows = checkpointed(rows)
     dictionary, indexer, counts = fit_dictionaries(rows)
     return PreparedFeatures(apply_features(rows, indexer, counts), dictionary, indexer, counts)
 
@@ -174,9 +174,12 @@ def fit_forest(features: DataFrame, test_weight_bound: int, seed: int = SPLIT_SE
 
 def prepared_table(spark: SparkSession, tables_dir: str, out: str | None = None
                    ) -> tuple[DataFrame, PreparedFeatures]:
-    """Prepare current contacts once; write the table and the dictionaries."""
+    """Prepare current contacts once; write the table, the dictionaries and the contacts
+    that lack a balance or duration (``<out>/quarantine``)."""
     out = out or work_path(spark, "bank_features")
-    prepared = prepare_features(current_usable(bank_contacts(spark, tables_dir)))
+    good, bad = usable(current_contacts(bank_contacts(spark, tables_dir).select(*SOURCE_COLUMNS)))
+    write_table(bad.withColumn("reason", F.lit("no balance or duration")), f"{out}/quarantine")
+    prepared = prepare_features(good)
     write_table(prepared.dictionary, f"{out}/dictionaries")
     table = write_table(prepared.table, f"{out}/features")
     # Column metadata survives the Parquet round trip; it is re-attached so

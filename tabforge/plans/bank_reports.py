@@ -18,7 +18,7 @@ from tabforge.operators.indexing import (category_cardinality, category_dictiona
 from tabforge.operators import split as splits
 from tabforge.operators.latest import current_contacts, distinct_deliveries
 from tabforge.operators.profile import approx_quantiles
-from tabforge.session import work_path
+from tabforge.session import checkpointed, work_path
 from tabforge.sources.sinks import merge_latest, write_table
 from tabforge.sources.tables import BANK_CONTACT_COLUMNS, bank_contacts
 
@@ -316,12 +316,14 @@ def column_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Write clean rows (all columns) and quarantined rows (with reason) as two
-    tables, ``<out>/status=ok`` and ``<out>/status=quarantined``, in one pass."""
+    """Write clean rows and quarantined rows (with reason) as two tables,
+    ``<out>/clean`` and ``<out>/quarantine``; return the status of every row."""
     out = out or work_path(spark, "bank_validated")
-    checked = validation_status(distinct_deliveries(bank_contacts(spark, tables_dir)))
-    written = write_table(checked, out, partition_by=["status"])
-    return written.select("contact_id", "loaded_at", "status", "reason")
+    checked = checkpointed(validation_status(distinct_deliveries(bank_contacts(spark, tables_dir))))
+    is_clean = F.col("status") == "ok"
+    clean = write_table(checked.where(is_clean), f"{out}/clean")
+    quarantine = write_table(checked.where(~is_clean), f"{out}/quarantine")
+    return clean.unionByName(quarantine).select("contact_id", "loaded_at", "status", "reason")
 
 
 def preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -338,6 +340,11 @@ def upsert_contacts(deliveries: DataFrame, target: str) -> DataFrame:
     return merge_latest(deliveries, target, ["contact_id"], ["loaded_at"])
 
 
+def timestamp_ntz(moment):
+    """A literal without a time zone: the session's zone must not shift it."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def load_windows(contacts: DataFrame, batches: int) -> list[tuple]:
     """``batches`` consecutive ``loaded_at`` windows covering the deliveries."""
     lo, hi = contacts.agg(F.min("loaded_at"), F.max("loaded_at")).first()
@@ -351,14 +358,19 @@ def load_windows(contacts: DataFrame, batches: int) -> list[tuple]:
 def upsert_job(spark: SparkSession, tables_dir: str, target: str | None = None,
                batches: int = 4) -> DataFrame:
     """Apply the deliveries to the contacts table in ``loaded_at`` order, one
-    window at a time, as a scheduled incremental load would."""
+    window at a time, as a scheduled incremental load would.
+
+    The first and last windows are open, so every delivery is in one."""
     target = target or work_path(spark, "bank_contacts_current")
     contacts = bank_contacts(spark, tables_dir)
     table = None
-    for i, (start, end) in enumerate(load_windows(contacts, batches)):
-        window = F.col("loaded_at") <= F.lit(end)
+    windows = load_windows(contacts, batches)
+    for i, (start, end) in enumerate(windows):
+        window = F.lit(True)
         if i > 0:
-            window = window & (F.col("loaded_at") > F.lit(start))
+            window = window & (F.col("loaded_at") > timestamp_ntz(start))
+        if i < len(windows) - 1:
+            window = window & (F.col("loaded_at") <= timestamp_ntz(end))
         table = upsert_contacts(contacts.where(window), target)
     if table is None:
         return contacts.limit(0)

@@ -17,6 +17,8 @@ from tabforge.functions.recode import (SPECIES_EXACT_CODES, fill_null, species_c
 from tabforge.operators import classify as C
 from tabforge.operators.latest import distinct_samples
 from tabforge.operators.profile import per_column_stats
+from tabforge.session import work_path
+from tabforge.sources.sinks import write_table
 from tabforge.sources.tables import FLOWER_MEASURES, flower_samples
 
 FEATURES = ["f0", "f1", "f2", "f3"]
@@ -179,8 +181,11 @@ def label_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return label_index(flower_samples(spark, tables_dir))
 
 
-def feature_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    good, _ = feature_vectors(clean_records(flower_samples(spark, tables_dir)))
+def feature_vectors_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Feature vectors; samples with a NaN measure are written to a quarantine table."""
+    good, bad = feature_vectors(clean_records(flower_samples(spark, tables_dir)))
+    write_table(bad.withColumn("reason", F.lit("NaN measure")),
+                out or work_path(spark, "flower_quarantine"))
     return good
 
 
@@ -188,16 +193,20 @@ def split_seeded_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split_seeded(flower_samples(spark, tables_dir, ["sample_id"]))
 
 
-def forest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Test predictions of the 10-tree forest on the 70/30 seeded split."""
+def forest_job(spark: SparkSession, tables_dir: str, report: str | None = None) -> DataFrame:
+    """Test predictions of the 10-tree forest on the 70/30 seeded split; the accuracy is
+    written to the table at ``report``."""
     good, _ = feature_vectors(clean_records(flower_samples(spark, tables_dir)))
-    predictions, _, _ = train_forest(good, "sample_id")
+    predictions, metrics, _ = train_forest(good, "sample_id")
+    write_table(metrics, report or work_path(spark, "species_forest_accuracy"))
     return predictions
 
 
-def network_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Test predictions of the 4-5-4-3 network on the 60/40 seeded split."""
-    predictions, _, _ = train_network(network_input(flower_samples(spark, tables_dir)), "sample_id")
+def network_job(spark: SparkSession, tables_dir: str, report: str | None = None) -> DataFrame:
+    """Test predictions of the 4-5-4-3 network on the 60/40 seeded split; the accuracy is
+    written to the table at ``report``."""
+    predictions, metrics, _ = train_network(network_input(flower_samples(spark, tables_dir)), "sample_id")
+    write_table(metrics, report or work_path(spark, "species_mlp_accuracy"))
     return predictions
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.operators.latest import latest_per_key
+from tabforge.session import checkpointed
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
@@ -57,7 +58,7 @@ def merge_latest(updates: DataFrame, target: str, keys: list[str], order_by: lis
     merged = latest_per_key(incoming.repartition("_bucket"), ["_bucket", *keys], order_by)
     # The merged rows are materialised before the overwrite, so the write
     # never reads the files it replaces.
-    merged = merged.checkpoint(eager=True)
+    merged = checkpointed(merged)
     (merged.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("_bucket")
