@@ -6,8 +6,9 @@ per token value, and a node that is still large branches again by further
 tokens, one or two of them so that a similar pair is expected to stay together
 in at least one branch.  Small nodes are compared exhaustively by their
 sketches, and each node proposes a spanning forest of its likely links.  Links
-are confirmed on the full sets.  A node that proposed a link which failed is
-compared once more, with every likely pair that still lies in two components.
+are confirmed on the full sets.  In a node that proposed a link which failed,
+documents with a likely partner in another component meet once more, with their
+full sets, so no link is lost to a failed one.
 
 Words are lower-cased (A-Z) runs of characters other than space and
 ``\\t\\n\\v\\f\\r``.  A text with one word is one shingle; null and empty texts are
@@ -36,7 +37,11 @@ SHINGLE_WORDS = 2
 MIN_PERCENT = 80
 TREES = 8
 TOKENS = 128
-NODE_DOCS = 4096
+#: A node of up to this many documents is compared exhaustively.
+LEAF_DOCS = 4096
+#: A node of up to this many documents branches inside one task, a larger one over many.
+NODE_DOCS = 250_000
+MEMBER_TYPE = "node long, rep long, label long, sketch binary"
 #: Sketches agree in fewer tokens than this with odds below 1 in 1000 for sets at the limit.
 LIKELY_TOKENS = 88
 SKETCH_TYPE = "id long, chunk long, n_shingles long, set_hash long, roots array<long>, sketch binary"
@@ -129,33 +134,96 @@ def spanning_forest(n: int, left: np.ndarray, right: np.ndarray, weight: np.ndar
         label = target[label]
 
 
-def compare_nodes(batches: Iterator[pa.RecordBatch], forest: bool) -> Iterator[pa.RecordBatch]:
-    """Links of all nodes of a partition sorted by node: forests, or all pairs in two components."""
-    rest: pa.Table | None = None
-
-    def links(table: pa.Table) -> pa.RecordBatch:
-        nodes, ids, labels = (table[c].to_numpy() for c in ("node", "rep", "label"))
-        sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, TOKENS)
-        left, right, agree = likely_pairs(nodes, sketch)
-        if forest:
-            keep = spanning_forest(len(nodes), left, right, agree)
-        else:
-            keep = np.flatnonzero(labels[left] != labels[right])
-        a, b = ids[left[keep]], ids[right[keep]]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(nodes[left[keep]]), pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))],
-            names=["node", "a", "b"])
-
+def leaves(nodes: np.ndarray, sketch: np.ndarray) -> Iterator[np.ndarray]:
+    """Rows of all nodes small enough to compare; larger ones branch by one or two tokens."""
+    sizes = np.diff(np.flatnonzero(np.diff(nodes, prepend=nodes[0] - 1, append=nodes[-1] - 1)))
+    small = np.repeat(sizes <= LEAF_DOCS, sizes)
+    yield np.flatnonzero(small)
+    ends = np.cumsum(sizes)
+    for end, size in zip(ends[sizes > LEAF_DOCS], sizes[sizes > LEAF_DOCS]):
+        rng = np.random.default_rng(int(nodes[end - 1]) & 0xFFFFFFFF)
+        waiting = [np.arange(end - size, end)]
+        while waiting:
+            rows = waiting.pop()
+            if len(rows) <= LEAF_DOCS or (sketch[rows] == sketch[rows[0]]).all():
+                yield rows
+                continue
+            varied = np.flatnonzero((sketch[rows] != sketch[rows[0]]).any(axis=0))
+            for place in rng.choice(varied, min(len(varied), 1 + int(rng.random() < 0.25)), replace=False):
+                order = rows[np.argsort(sketch[rows, place], kind="stable")]
+                cuts = np.flatnonzero(np.diff(sketch[order, place])) + 1
+                waiting += [np.sort(part) for part in np.split(order, cuts) if len(part) > 1]
+
+
+def whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of a partition sorted by node, in tables that don't divide a node."""
+    waiting: list[pa.Table] = []
     for batch in batches:
         table = pa.Table.from_batches([batch])
-        rest = pa.concat_tables([rest, table]) if rest is not None else table
-        nodes = rest["node"].to_numpy()
+        nodes = table["node"].to_numpy()
         cut = int(np.searchsorted(nodes, nodes[-1])) if len(nodes) else 0
-        if cut:
-            yield links(rest.slice(0, cut))
-            rest = rest.slice(cut)
-    if rest is not None and len(rest):
-        yield links(rest)
+        if cut or (waiting and len(nodes) and waiting[-1]["node"][-1].as_py() != nodes[0]):
+            yield pa.concat_tables([*waiting, table.slice(0, cut)])
+            waiting = []
+        waiting.append(table.slice(cut))
+    if sum(map(len, waiting)):
+        yield pa.concat_tables(waiting)
+
+
+def _likely_in(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    nodes = table["node"].to_numpy()
+    sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, TOKENS)
+    for rows in leaves(nodes, sketch):
+        if len(rows):
+            left, right, agree = likely_pairs(nodes[rows], sketch[rows])
+            yield rows[left], rows[right], agree
+
+
+def _pair_batch(table: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+    ids = table["rep"].to_numpy()
+    return pa.RecordBatch.from_arrays(
+        [pa.array(table["node"].to_numpy()[left]), pa.array(np.minimum(ids[left], ids[right])),
+         pa.array(np.maximum(ids[left], ids[right]))], names=["node", "a", "b"])
+
+
+def propose_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every node, likely links that connect all documents its likely links connect."""
+    for table in whole_nodes(batches):
+        left, right, agree = (np.concatenate(x) for x in zip(*_likely_in(table)))
+        keep = spanning_forest(len(table), left, right, agree)
+        yield _pair_batch(table, left[keep], right[keep])
+
+
+def undecided_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents of each node that have a likely partner in another component."""
+    for table in whole_nodes(batches):
+        labels, chosen = table["label"].to_numpy(), np.zeros(len(table), bool)
+        for left, right, _ in _likely_in(table):
+            apart = labels[left] != labels[right]
+            chosen[left[apart]] = chosen[right[apart]] = True
+        yield from table.filter(pa.array(chosen)).to_batches()
+
+
+def similar(x: np.ndarray, y: np.ndarray, min_percent: int) -> bool:
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= min_percent * (len(x) + len(y) - both)
+
+
+def settle_members(batches: Iterator[pa.RecordBatch], min_percent: int) -> Iterator[pa.RecordBatch]:
+    """Links between components, confirmed on the full sets that the rows carry."""
+    for table in whole_nodes(batches):
+        labels = table["label"].to_numpy()
+        sets = [read_sorted(h) for h in table["hashes"].to_pylist()]
+        lefts, rights = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for left, right, _ in _likely_in(table):
+            apart = np.flatnonzero(labels[left] != labels[right])
+            true = np.array([similar(sets[i], sets[j], min_percent) for i, j in
+                             zip(left[apart].tolist(), right[apart].tolist())], bool)
+            lefts.append(left[apart][true])
+            rights.append(right[apart][true])
+        left, right = np.concatenate(lefts), np.concatenate(rights)
+        keep = spanning_forest(len(table), left, right, np.ones(len(left)))
+        yield _pair_batch(table, left[keep], right[keep])
 
 
 def branch_large_nodes(rows: DataFrame) -> DataFrame:
@@ -189,7 +257,6 @@ def components(links: DataFrame) -> DataFrame:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        large = large.where("u != v").distinct()
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = (small.unionByName(lowest.select("u", F.col("m").alias("v")))
@@ -200,15 +267,11 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
-def _shared_percent(min_percent: int):
-    def similar(a: pd.Series, b: pd.Series) -> pd.Series:
-        out = []
-        for x, y in zip(a, b):
-            x, y = read_sorted(x), read_sorted(y)
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            out.append(100 * both >= min_percent * (len(x) + len(y) - both))
-        return pd.Series(out, dtype=bool)
-    return F.pandas_udf(similar, "boolean")
+def _confirmed(min_percent: int):
+    def confirm(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([similar(read_sorted(x), read_sorted(y), min_percent) for x, y in zip(a, b)],
+                         dtype=bool)
+    return F.pandas_udf(confirm, "boolean")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -232,16 +295,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     nodes = kept(branch_large_nodes(roots.select(
         F.xxhash64("tree", "token").alias("node"), "rep", "sketch")), "tree_nodes")
 
-    def compared(rows: DataFrame, forest: bool) -> DataFrame:
-        return kept(rows.repartition("node").sortWithinPartitions("node").mapInArrow(
-            lambda batches: compare_nodes(batches, forest), "node long, a long, b long"), "likely_links")
+    def by_node(rows: DataFrame, work, schema: str, name: str) -> DataFrame:
+        return kept(rows.repartition("node").sortWithinPartitions("node").mapInArrow(work, schema), name)
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        """The pairs with ``similar``: their full sets are read from the texts once."""
-        ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-        wanted = reps.select("chunk", F.col("rep").alias("id")).join(ends, "id")
+    def full_sets(ids: DataFrame) -> DataFrame:
+        """The shingle sets of some documents, read from the packed texts."""
+        wanted = reps.select("chunk", F.col("rep").alias("id")).join(ids, "id")
 
-        def full_sets(chunk: Chunk, found: pd.DataFrame) -> pd.DataFrame:
+        def picked_sets(chunk: Chunk, found: pd.DataFrame) -> pd.DataFrame:
             picked = np.flatnonzero(np.isin(chunk.ids, found["id"].to_numpy(np.int64)))
             if not len(picked):
                 return pd.DataFrame({"id": [], "hashes": []})
@@ -250,25 +311,29 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
             return pd.DataFrame({"id": chunk.ids[picked],
                                  "hashes": [pack_sorted(hashes[begins[d]:stops[d]]) for d in picked]})
 
-        sets = kept(chunks.with_results(wanted, full_sets, "id long, hashes binary"), "shingle_sets")
-        sets = sets.dropDuplicates(["id"])
-        joined = (pairs.join(sets.select(F.col("id").alias("a"), F.col("hashes").alias("_a")), "a")
-                  .join(sets.select(F.col("id").alias("b"), F.col("hashes").alias("_b")), "b"))
-        return kept(joined.select("a", "b", _shared_percent(min_percent)("_a", "_b").alias("similar")),
-                    "confirmed_links")
-
-    proposed = compared(nodes.withColumn("label", F.lit(0).cast("long")), forest=True)
-    first = confirmed(proposed.select("a", "b").distinct())
-    links = first.where("similar")
+        return kept(chunks.with_results(wanted, picked_sets, "id long, hashes binary"),
+                    "shingle_sets").dropDuplicates(["id"])
+
+    proposed = by_node(nodes.withColumn("label", F.lit(0).cast("long")), propose_links,
+                       "node long, a long, b long", "likely_links")
+    pairs = proposed.select("a", "b").distinct()
+    sets = full_sets(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
+    tried = kept(pairs.join(sets.select(F.col("id").alias("a"), F.col("hashes").alias("_a")), "a")
+                 .join(sets.select(F.col("id").alias("b"), F.col("hashes").alias("_b")), "b")
+                 .select("a", "b", _confirmed(min_percent)("_a", "_b").alias("similar")), "tried_links")
+    links = tried.where("similar").select("a", "b")
     labels = components(links)
-    doubtful = proposed.join(first.where("NOT similar"), ["a", "b"]).select("node").distinct()
+
+    doubtful = proposed.join(tried.where("NOT similar"), ["a", "b"]).select("node").distinct()
     labelled = (nodes.join(doubtful, "node", "left_semi")
                 .join(labels.select(F.col("id").alias("rep"), F.col("component").alias("label")), "rep", "left")
-                .withColumn("label", F.coalesce("label", "rep")))
-    more = compared(labelled.select("node", "rep", "sketch", "label"), forest=False)
-    second = confirmed(more.select("a", "b").distinct().join(first, ["a", "b"], "left_anti"))
-    if not second.where("similar").isEmpty():
-        labels = components(links.unionByName(second.where("similar")))
+                .select("node", "rep", F.coalesce("label", "rep").alias("label"), "sketch"))
+    members = by_node(labelled, undecided_members, MEMBER_TYPE, "undecided")
+    sets = full_sets(members.select(F.col("rep").alias("id")).distinct()).withColumnRenamed("id", "rep")
+    late = by_node(members.join(sets, "rep"), lambda batches: settle_members(batches, min_percent),
+                   "node long, a long, b long", "late_links")
+    if not late.isEmpty():
+        labels = components(links.unionByName(late.select("a", "b")))
 
     named = classes.join(labels.withColumnRenamed("id", "rep"), "rep", "left").select(
         F.col("n_shingles").alias("_n"), F.col("set_hash").alias("_hash"),
