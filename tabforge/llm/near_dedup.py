@@ -325,7 +325,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     labels = components(links)
 
     doubtful = proposed.join(tried.where("NOT similar"), ["a", "b"]).select("node").distinct()
-    labelled = (nodes.join(doubtful, "node", "left_semi")
+    # A forest touches every document that has a likely partner in the node; others stay out.
+    touched = proposed.join(doubtful, "node", "left_semi")
+    touched = touched.select("node", F.col("a").alias("rep")).union(touched.select("node", "b")).distinct()
+    labelled = (touched.join(reps.select("rep", "sketch"), "rep")
                 .join(labels.select(F.col("id").alias("rep"), F.col("component").alias("label")), "rep", "left")
                 .select("node", "rep", F.coalesce("label", "rep").alias("label"), "sketch"))
     members = by_node(labelled, undecided_members, MEMBER_TYPE, "undecided")
