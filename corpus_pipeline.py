@@ -23,7 +23,8 @@ def with_text(docs: DataFrame, text) -> DataFrame:
 
 def clean_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove failing lines; drop the documents that the quality rules reject."""
-    judged = docs.withColumn("_report", quality_rules.report_column("text"))
+    # Exploding an array of one keeps the optimizer from judging each text again for the filter.
+    judged = docs.withColumn("_report", F.explode(F.array(quality_rules.report_column("text"))))
     return with_text(judged.where("_report.kept"), F.col("_report.clean_text")).drop("_report")
 
 

@@ -1,7 +1,7 @@
 """Documents packed into compressed chunks, and repeated keys resolved across chunks.
 
 Finding long repeats needs every text several times.  Texts are therefore
-packed once into chunks of a few megabytes, in a table bucketed by chunk, so
+packed once into chunks of about two megabytes, in a table bucketed by chunk, so
 that later passes join small results to the texts without moving the texts
 again.  Keys of a chunk (hashes of passages) travel as sorted, compressed
 arrays in which each key appears once; however often a passage repeats, a
@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from tabforge.session import work_path
 
-CHUNK_BYTES = 4_000_000
+#: A task's arrays take some 60 bytes for each byte of a chunk.
+CHUNK_BYTES = 2_000_000
 BUCKET_KEYS = 1_500_000
 CHUNK_TYPE = "chunk long, n_bytes long, ids array<long>, sizes binary, data binary"
 KEYS_TYPE = "bucket long, chunk long, n_keys int, keys binary, ids binary"
