@@ -20,6 +20,7 @@ number.  Rows without a key join a class but never name one.  Only the key
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -41,9 +42,14 @@ TOKENS = 128
 LEAF_DOCS = 4096
 #: A node of up to this many documents branches inside one task, a larger one over many.
 NODE_DOCS = 250_000
+#: Likely links held in memory before they are reduced to a forest.
+MAX_HELD_LINKS = 2_000_000
 MEMBER_TYPE = "node long, rep long, label long, sketch binary"
 #: Sketches agree in fewer tokens than this with odds below 1 in 1000 for sets at the limit.
 LIKELY_TOKENS = 88
+#: Full sets travel with 48 bits of each hash: two shingles of a pair of documents of 20,000 words
+#: coincide by chance about once in a million pairs.
+SPARE_BITS = np.uint64(16)
 SKETCH_TYPE = "id long, chunk long, n_shingles long, set_hash long, roots array<long>, sketch binary"
 _LOWER = bytes(b + 32 * (65 <= b <= 90) for b in range(256))
 _FACTORS = np.random.default_rng(11).integers(0, 1 << 63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -88,24 +94,23 @@ def sketches(chunk: Chunk, width: int) -> pd.DataFrame:
         "sketch": [row.tobytes() for row in (tokens >> np.uint64(56)).astype(np.uint8)]})
 
 
-def likely_pairs(nodes: np.ndarray, sketch: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of rows of one node (rows are sorted by node) whose sketches agree, and how far."""
-    left, right, agree = [], [], []
+def likely_pairs(nodes: np.ndarray, sketch: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Pairs of rows of one node (rows are sorted by node) whose sketches agree, and how far.
+
+    They come in parts of bounded size, as a node of near copies has a pair for any two of them.
+    """
     at, step = np.arange(len(nodes)), 1
     while True:
         at = at[at + step < len(nodes)]
         at = at[nodes[at] == nodes[at + step]]
         if not len(at):
-            break
+            return
         for part in np.array_split(at, len(at) // 100_000 + 1):
             same = np.count_nonzero(sketch[part] == sketch[part + step], axis=1)
             good = same >= LIKELY_TOKENS
-            left.append(part[good])
-            right.append(part[good] + step)
-            agree.append(same[good])
+            if good.any():
+                yield part[good], part[good] + step, same[good]
         step += 1
-    empty = [np.zeros(0, np.int64)]
-    return tuple(np.concatenate(x or empty) for x in (left, right, agree))
 
 
 def spanning_forest(n: int, left: np.ndarray, right: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -134,6 +139,23 @@ def spanning_forest(n: int, left: np.ndarray, right: np.ndarray, weight: np.ndar
         label = target[label]
 
 
+def forest_of_parts(n: int, parts: Iterator[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """The ends of a spanning forest over the edges of all parts, holding few edges at a time."""
+    held, fresh = [(np.zeros(0, np.int64),) * 3], 0
+
+    def reduced() -> list[tuple]:
+        left, right, weight = (np.concatenate(x) for x in zip(*held))
+        keep = spanning_forest(n, left, right, weight)
+        return [(left[keep], right[keep], weight[keep])]
+
+    for part in parts:
+        held.append(part)
+        fresh += len(part[0])
+        if fresh > MAX_HELD_LINKS:
+            held, fresh = reduced(), 0
+    return reduced()[0][:2]
+
+
 def leaves(nodes: np.ndarray, sketch: np.ndarray) -> Iterator[np.ndarray]:
     """Rows of all nodes small enough to compare; larger ones branch by one or two tokens."""
     sizes = np.diff(np.flatnonzero(np.diff(nodes, prepend=nodes[0] - 1, append=nodes[-1] - 1)))
@@ -175,8 +197,8 @@ def _likely_in(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
     sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, TOKENS)
     for rows in leaves(nodes, sketch):
         if len(rows):
-            left, right, agree = likely_pairs(nodes[rows], sketch[rows])
-            yield rows[left], rows[right], agree
+            for left, right, agree in likely_pairs(nodes[rows], sketch[rows]):
+                yield rows[left], rows[right], agree
 
 
 def _pair_batch(table: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
@@ -189,9 +211,7 @@ def _pair_batch(table: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Reco
 def propose_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For every node, likely links that connect all documents its likely links connect."""
     for table in whole_nodes(batches):
-        left, right, agree = (np.concatenate(x) for x in zip(*_likely_in(table)))
-        keep = spanning_forest(len(table), left, right, agree)
-        yield _pair_batch(table, left[keep], right[keep])
+        yield _pair_batch(table, *forest_of_parts(len(table), _likely_in(table)))
 
 
 def undecided_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,18 +232,16 @@ def similar(x: np.ndarray, y: np.ndarray, min_percent: int) -> bool:
 def settle_members(batches: Iterator[pa.RecordBatch], min_percent: int) -> Iterator[pa.RecordBatch]:
     """Links between components, confirmed on the full sets that the rows carry."""
     for table in whole_nodes(batches):
-        labels = table["label"].to_numpy()
-        sets = [read_sorted(h) for h in table["hashes"].to_pylist()]
-        lefts, rights = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        labels, packed = table["label"].to_numpy().copy(), table["hashes"]
+        full_set = lru_cache(LEAF_DOCS)(lambda i: read_sorted(packed[i].as_py()))
+        links = [np.zeros((0, 2), np.int64)]
         for left, right, _ in _likely_in(table):
-            apart = np.flatnonzero(labels[left] != labels[right])
-            true = np.array([similar(sets[i], sets[j], min_percent) for i, j in
-                             zip(left[apart].tolist(), right[apart].tolist())], bool)
-            lefts.append(left[apart][true])
-            rights.append(right[apart][true])
-        left, right = np.concatenate(lefts), np.concatenate(rights)
-        keep = spanning_forest(len(table), left, right, np.ones(len(left)))
-        yield _pair_batch(table, left[keep], right[keep])
+            apart = labels[left] != labels[right]
+            for i, j in zip(left[apart].tolist(), right[apart].tolist()):
+                if labels[i] != labels[j] and similar(full_set(i), full_set(j), min_percent):
+                    labels[labels == labels[j]] = labels[i]
+                    links.append(np.array([[i, j]]))
+        yield _pair_batch(table, *np.concatenate(links).T)
 
 
 def branch_large_nodes(rows: DataFrame) -> DataFrame:
@@ -309,7 +327,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
             hashes, stops = shingle_sets(chunk, width)
             begins = np.concatenate([[0], stops])
             return pd.DataFrame({"id": chunk.ids[picked],
-                                 "hashes": [pack_sorted(hashes[begins[d]:stops[d]]) for d in picked]})
+                                 "hashes": [pack_sorted(hashes[begins[d]:stops[d]] >> SPARE_BITS)
+                                            for d in picked]})
 
         return kept(chunks.with_results(wanted, picked_sets, "id long, hashes binary"),
                     "shingle_sets").dropDuplicates(["id"])
