@@ -43,7 +43,7 @@ LEAF_DOCS = 4096
 #: A node of up to this many documents branches inside one task, a larger one over many.
 NODE_DOCS = 250_000
 #: Likely links held in memory before they are reduced to a forest.
-MAX_HELD_LINKS = 2_000_000
+MAX_HELD_LINKS = 500_000
 MEMBER_TYPE = "node long, rep long, label long, sketch binary"
 #: Sketches agree in fewer tokens than this with odds below 1 in 1000 for sets at the limit.
 LIKELY_TOKENS = 88

@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.session import work_path
@@ -28,12 +28,22 @@ from tabforge.session import work_path
 #: A task's arrays take some 60 bytes for each byte of a chunk.
 CHUNK_BYTES = 2_000_000
 BUCKET_KEYS = 1_500_000
+BATCH_BYTES = 4_000_000
 CHUNK_TYPE = "chunk long, n_bytes long, ids array<long>, sizes binary, data binary"
 KEYS_TYPE = "bucket long, chunk long, n_keys int, keys binary, ids binary"
 FLAGS_TYPE = "chunk long, bucket long, n_keys int, flags binary"
 NO_ID = np.iinfo(np.int64).max
 
 
+def bound_text_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python in batches of a few megabytes.
+
+    Spark's own limit counts rows, so that a batch of long texts can take hundreds of megabytes.
+    The setting stays, as Spark reads it when a result is computed.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 @dataclass
 class Chunk:
     """Texts of one chunk: ``data`` holds their bytes end to end, ``ends`` where each one ends."""
