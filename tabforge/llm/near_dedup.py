@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabforge.llm.rolling_hash import BYTE_VALUES, mixed, prefix_hashes, range_hashes, window_hashes
-from tabforge.llm.text_chunks import CHUNK_BYTES, Chunk, ChunkTable, pack_sorted, read_sorted
+from tabforge.llm.text_chunks import CHUNK_BYTES, Chunk, ChunkTable, WorkTables, pack_sorted, read_sorted
 from tabforge.llm.window_dedup import word_ranges
 from tabforge.session import ensure_checkpoint_dir, work_path
 from tabforge.sources.sinks import write_table
@@ -300,9 +300,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     chunks = ChunkTable(docs, key, text, chunk_bytes)
-
-    def kept(rows: DataFrame, name: str) -> DataFrame:
-        return write_table(rows, work_path(spark, name))
+    work_tables = WorkTables(spark)
+    kept = work_tables.keep
 
     sketched = kept(chunks.each(lambda c: sketches(c, width), SKETCH_TYPE), "sketches")
     classes = (sketched.where("n_shingles > 0 AND id IS NOT NULL").groupBy("n_shingles", "set_hash")
@@ -310,8 +309,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     reps = (sketched.join(classes.select("rep"), F.col("id") == F.col("rep"), "left_semi")
             .dropDuplicates(["id"]).withColumnRenamed("id", "rep"))
     roots = reps.select("rep", "sketch", F.posexplode("roots").alias("tree", "token"))
-    nodes = kept(branch_large_nodes(roots.select(
-        F.xxhash64("tree", "token").alias("node"), "rep", "sketch")), "tree_nodes")
+    nodes = branch_large_nodes(roots.select(
+        F.xxhash64("tree", "token").alias("node"), "rep", "sketch"))
 
     def by_node(rows: DataFrame, work, schema: str, name: str) -> DataFrame:
         return kept(rows.repartition("node").sortWithinPartitions("node").mapInArrow(work, schema), name)
@@ -366,4 +365,5 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
         .select(F.col("id").alias(key), "n_shingles", component.alias("component_id"),
                 component.eqNullSafe(F.col("id")).alias("kept")), work_path(spark, "near_duplicates"))
     chunks.drop()
+    work_tables.drop()
     return result

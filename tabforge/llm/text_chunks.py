@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.session import work_path
+from tabforge.sources.sinks import write_table
 
 #: A task's arrays take some 60 bytes for each byte of a chunk.
 CHUNK_BYTES = 2_000_000
@@ -97,25 +98,54 @@ def unpack(row: pd.Series) -> Chunk:
     return Chunk(int(row["chunk"]), ids, ends, zstandard.decompress(row["data"]))
 
 
+class WorkTables:
+    """Tables that a computation writes for its own use, each in a new folder.
+
+    ``drop`` removes these folders; results that still read them must be written before.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folders: list[str] = []
+
+    def keep(self, rows: DataFrame, name: str) -> DataFrame:
+        folder = work_path(self.spark, name)
+        table = write_table(rows, folder, mode="error")  # fails if the folder is not new
+        self.folders.append(folder)
+        return table
+
+    def drop(self) -> None:
+        while self.folders:
+            remove_folder(self.spark, self.folders.pop())
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has made itself."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 class ChunkTable:
-    """The packed documents, as a table in the shared checkpoint folder.
+    """The packed documents, as a table in a new folder of the shared checkpoint folder.
 
-    ``drop`` forgets the table's name; results that still read it must be written before.
+    ``drop`` removes the table and its folder; results that still read it must be written before.
     """
 
     def __init__(self, docs: DataFrame, key: str, text: str, chunk_bytes: int = CHUNK_BYTES):
         self.spark = docs.sparkSession
         self.name = f"text_chunks_{uuid.uuid4().hex}"
         buckets = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), 200)
+        self.folder = work_path(self.spark, "text_chunks")
         (docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
          .mapInPandas(lambda batches: _pack(batches, chunk_bytes), CHUNK_TYPE)
          .write.bucketBy(buckets, "chunk").sortBy("chunk")
-         .option("path", work_path(self.spark, "text_chunks")).saveAsTable(self.name))
+         .option("path", self.folder).saveAsTable(self.name))
         self.frame = self.spark.table(self.name)
         self.n_bytes = self.frame.agg(F.sum("n_bytes")).first()[0] or 0
 
     def drop(self) -> None:
         self.spark.sql(f"DROP TABLE {self.name}")
+        remove_folder(self.spark, self.folder)
 
     def bucket_bits(self, bytes_per_key: float) -> int:
         """Bits of a key that name its bucket, for buckets of bounded size."""

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tabforge.llm import (chat_format, decontaminate, mixing, near_dedup, quality_rules, secrets,
                           suffix_dedup, window_dedup)
 from tabforge.llm.fm_index import FmIndex
+from tabforge.llm.text_chunks import WorkTables
+from tabforge.sources.sinks import path_exists
 
 DOCS = "doc_id long, text string, source string, n_words string, spans int"
 SYLLABLES = ["ka", "lo", "mi", "ter", "san", "vo", "É", "ru"]
@@ -80,6 +82,17 @@ def test_repeated_words_match_brute_force(docs, texts):
         assert (got[i].n_words, got[i].n_removed, got[i].kept_text) == (len(words), len(gone), kept)
 
 
+def test_work_tables_remove_only_their_own_folders(spark, tmp_path):
+    rows = spark.range(3)
+    other = str(tmp_path / "other")
+    rows.write.parquet(other)
+    tables = WorkTables(spark)
+    assert tables.keep(rows, "numbers").count() == 3
+    folder, = tables.folders
+    tables.drop()
+    assert not path_exists(spark, folder) and path_exists(spark, other)
+
+
 def test_near_duplicates_match_brute_force(docs, texts):
     got = {r.doc_id: r for r in near_dedup.near_duplicates(docs, chunk_bytes=4000).collect()}
     sets = {}
