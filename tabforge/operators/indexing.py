@@ -86,10 +86,15 @@ def vector_slot_categories(df: DataFrame, slot_cols: list[str],
     """``(slot, feature, value, category)`` for slots with at most
     ``max_categories`` distinct values: 0.0 maps to 0 when present, the other
     values ascending from the next number.  Other slots give no rows."""
+    # Slots with many values are set aside before their values are shuffled.  An estimate of a
+    # few values is off by less than one, so no slot within the limit is lost; the exact count follows.
+    slots = list(enumerate(slot_cols))
+    estimates = df.agg(*[F.approx_count_distinct(F.col(c).cast("double")) for c in slot_cols]).first()
+    candidates = [slot for slot, n in zip(slots, estimates) if n <= 2 * max_categories] or slots[:1]
     pairs = F.explode(F.array(*[
         F.struct(F.lit(i).alias("slot"), F.lit(c).alias("feature"),
                  F.col(c).cast("double").alias("value"))
-        for i, c in enumerate(slot_cols)]))
+        for i, c in candidates]))
     distinct_values = df.select(pairs.alias("p")).select("p.*").distinct()
     small = (distinct_values.groupBy("slot").agg(F.count(F.lit(1)).alias("n"))
              .where(F.col("n") <= max_categories).select("slot"))
