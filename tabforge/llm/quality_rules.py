@@ -61,7 +61,7 @@ def line_fault(line: str, rules: LineRules) -> str | None:
         return "repetition"
     if n >= 4 and line.count("!") >= n / 2:
         return "shouting"
-    letters = sum(map(str.isalpha, line)) if line[:60].upper() == line[:60] else 0
+    letters = sum(map(str.isalpha, line))
     if n >= 4 and letters and sum(map(str.isupper, line)) > rules.max_capital_share * letters:
         return "shouting"
     if BOILERPLATE.search(line):

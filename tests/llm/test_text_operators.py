@@ -180,6 +180,14 @@ def test_quality_rules_keep_prose_and_drop_noise():
     assert quality_rules.judge_text(None, rules)[0] == 0
 
 
+def test_capitals_count_over_the_whole_line():
+    rules = quality_rules.LineRules()
+    shouted = "Note: " + "EVERYTHING MUST GO BEFORE THE END OF THIS WEEK, " * 3
+    assert quality_rules.line_fault(shouted, rules) == "shouting"
+    assert quality_rules.line_fault(shouted.lower(), rules) is None
+    assert quality_rules.line_fault("NASA and ESA " + "launched another probe to the outer planets. " * 2, rules) is None
+
+
 def test_mix_meets_budget_and_limit(spark):
     rows = [(i, "w " * 10, "big") for i in range(900)] + [(1000 + i, "w " * 10, "small") for i in range(100)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
