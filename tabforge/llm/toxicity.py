@@ -13,6 +13,7 @@ score the classifier's constant.  Only the key and text columns are read.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from dataclasses import dataclass
 
@@ -114,11 +115,7 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: str) -> float:
-        get, odds = self.weights.get, self.bias
-        for word in set(text.lower().split()):
-            for length in STEM_LENGTHS:
-                if len(word) >= STEM_LENGTHS[0] and (length == STEM_LENGTHS[0] or len(word) >= length):
-                    odds += get(word[:length], 0.0)
+        odds = self.bias + math.fsum(self.weights[s] for s in self.weights.keys() & stems(text))
         return float(1 / (1 + np.exp(-max(-500.0, min(500.0, odds)))))
 
     def column(self, text: str) -> Column:

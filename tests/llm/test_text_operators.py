@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabforge.llm import (chat_format, decontaminate, mixing, near_dedup, quality_rules, secrets,
-                          suffix_dedup, window_dedup)
+                          suffix_dedup, toxicity, window_dedup)
 from tabforge.llm.fm_index import FmIndex
 from tabforge.llm.text_chunks import WorkTables
 from tabforge.sources.sinks import path_exists
@@ -188,6 +188,14 @@ def test_capitals_count_over_the_whole_line():
     assert quality_rules.line_fault("NASA and ESA " + "launched another probe to the outer planets. " * 2, rules) is None
 
 
+def test_toxicity_counts_each_stem_of_a_text_once():
+    model = toxicity.ToxicityModel({"grim": 1.5, "grimm": -0.25, "calm": -4.0}, -1.0)
+    text = "grimly grimmer grimmest grimace grim ok"
+    odds = model.bias + sum(w for s, w in model.weights.items() if s in toxicity.stems(text))
+    assert odds == 0.25
+    assert model.score(text) == pytest.approx(1 / (1 + np.exp(-odds)))
+
+
 def test_mix_meets_budget_and_limit(spark):
     rows = [(i, "w " * 10, "big") for i in range(900)] + [(1000 + i, "w " * 10, "small") for i in range(100)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
