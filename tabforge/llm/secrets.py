@@ -30,10 +30,10 @@ RULES = {
     "jwt": (r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", 20, 0),
     "private_key": (r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*"
                     r"-----END [A-Z ]*PRIVATE KEY-----", 40, 0),
-    "url_login": (r"\b[a-z][a-z0-9+.-]{1,20}://[^\s/:@]{1,100}:([^\s/@]{1,200})@", 3, 1),
+    "url_login": (r"\b[a-z][a-z0-9+.-]{1,20}://[^\s/:@]+:([^\s/@]+)@", 3, 1),
 }
 KINDS = list(RULES)
-RULE_VERSION = 1
+RULE_VERSION = 2
 SPAN_TYPE = "array<struct<kind:string,start:int,end:int,value_start:int,value_end:int>>"
 LEDGER_TYPE = f"blob string, rule_version int, spans {SPAN_TYPE}"
 

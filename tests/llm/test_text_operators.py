@@ -170,6 +170,14 @@ def test_ledger_scans_only_new_texts(spark, tmp_path):
     assert {r.t for r in masked} == {"password = [secret]", None}
 
 
+def test_url_logins_of_any_length_are_found():
+    # Made-up credentials.
+    user, password = "svc-" * 40, "Zq." * 150
+    start = len("see https://") + len(user) + 1
+    assert secrets.find_secrets(f"see https://{user}:{password}@host/x") == [
+        ("url_login", 4, start + len(password) + 1, start, start + len(password))]
+
+
 def test_quality_rules_keep_prose_and_drop_noise():
     rules = quality_rules.LineRules()
     prose = "The road was long and the day was warm. We walked on.\nHome | News | About | Shop\n"
