@@ -45,8 +45,8 @@ NODE_DOCS = 250_000
 #: Likely links held in memory before they are reduced to a forest.
 MAX_HELD_LINKS = 500_000
 MEMBER_TYPE = "node long, rep long, label long, sketch binary"
-#: Sketches agree in fewer tokens than this with odds below 1 in 1000 for sets at the limit.
-LIKELY_TOKENS = 88
+#: Sketches agree in fewer tokens than this with odds below 1 in a million for sets at the limit.
+LIKELY_TOKENS = 79
 #: Full sets travel with 48 bits of each hash: two shingles of a pair of documents of 20,000 words
 #: coincide by chance about once in a million pairs.
 SPARE_BITS = np.uint64(16)

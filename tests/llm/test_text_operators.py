@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tabforge.llm import (chat_format, decontaminate, mixing, near_dedup, quality_rules, secrets,
                           suffix_dedup, toxicity, window_dedup)
 from tabforge.llm.fm_index import FmIndex
-from tabforge.llm.text_chunks import WorkTables
+from tabforge.llm.text_chunks import Chunk, WorkTables
 from tabforge.sources.sinks import path_exists
 
 DOCS = "doc_id long, text string, source string, n_words string, spans int"
@@ -108,6 +108,16 @@ def test_near_duplicates_match_brute_force(docs, texts):
         {i: (len(sets[i]), component[i]) for i in sets}
 
 
+def test_pair_at_the_limit_is_likely_though_its_sketches_differ():
+    # 80 of 100 shingles are shared; the words are chosen so that only 85 of 128 tokens agree.
+    shared = " ".join(f"w4239s{i}" for i in range(81))
+    pair = [f"{shared} {' '.join(f'{side}4239s{i}' for i in range(10))}".encode() for side in "ab"]
+    chunk = Chunk(0, np.arange(2), np.cumsum([len(t) for t in pair]), b"".join(pair))
+    sketch = np.stack([np.frombuffer(s, np.uint8) for s in near_dedup.sketches(chunk, 2)["sketch"]])
+    found = np.concatenate([np.stack(part, 1) for part in near_dedup.likely_pairs(np.zeros(2), sketch)])
+    assert found.tolist() == [[0, 1, 85]]
+
+
 def test_large_node_branches_until_leaves_are_small():
     rng = np.random.default_rng(1)
     sketch = rng.integers(0, 3, (near_dedup.LEAF_DOCS + 500, near_dedup.TOKENS)).astype(np.uint8)
