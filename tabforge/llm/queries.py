@@ -6,11 +6,13 @@ conversation or use of a document.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.llm import (decontaminate, labelled, mixing, near_dedup, quality_model, quality_rules,
-                          secrets, suffix_dedup, toxicity, window_dedup)
+                          secrets, suffix_dedup, token_count, toxicity, window_dedup)
 from tabforge.session import work_path
 from tabforge.sources.tables import read_table
 
@@ -91,3 +93,15 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     score = quality_model.fit_quality_model(docs, labels).column("text")
     return docs.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def token_counts(spark: SparkSession, tables_dir: str, model_file: str | None = None,
+                 limit: int = 4096) -> DataFrame:
+    """Size of each document in bytes and tokens, and whether it exceeds a context of ``limit`` tokens.
+
+    The vocabulary is ``model_file``, or the 32,000-piece one in the folder ``TOKENIZER_DIR``."""
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    return docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                       token_count.token_count("text", model_file).alias("n_tokens")).withColumn(
+        "over_limit", F.col("n_tokens") > limit)
