@@ -39,3 +39,8 @@ def truncate_text(col: str | Column, width: int = 20) -> Column:
     c = _col(col)
     return F.when(F.length(c) > width,
                   F.concat(F.substring(c, 1, width - 3), F.lit("..."))).otherwise(c)
+
+
+def clean_text(col: str | Column) -> Column:
+    """Text without the white space at its ends, of any kind that Unicode knows."""
+    return F.regexp_replace(_col(col), r"(?U)^\s+|\s+\z", "")

@@ -8,6 +8,8 @@ and anything else 3) used by the forest, and ordered substring rules
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler, VectorIndexer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tabforge.functions.hashing import bucket_bound, seeded_bucket
 from tabforge.functions.recode import (SPECIES_EXACT_CODES, fill_null, species_contains_code,
                                        species_exact_code)
 from tabforge.operators import classify as C
+from tabforge.operators.cluster import stable_layout
 from tabforge.operators.latest import distinct_samples
 from tabforge.operators.profile import per_column_stats
 from tabforge.session import work_path
@@ -155,6 +158,30 @@ def network_input(samples: DataFrame) -> DataFrame:
         species_contains_code("species").alias("code"))
 
 
+def fit_species_pipeline(labelled: DataFrame, seed: int = SPLIT_SEED) -> PipelineModel:
+    """Cleaning, indexing, a 10-tree forest and label decoding as one model.
+
+    ``labelled`` are samples as delivered, all with a recognised species.  The model takes samples
+    as delivered, too: whatever they say of their species, it adds ``species_predicted``."""
+    cleaned = ", ".join(f"coalesce({m}, 0.0D) AS clean_{m}" for m in FLOWER_MEASURES)
+    labels = C.label_indexer(labelled, "species").setHandleInvalid("keep")
+    stages = [SQLTransformer(statement=f"SELECT *, {cleaned} FROM __THIS__"), labels,
+              VectorAssembler(inputCols=[f"clean_{m}" for m in FLOWER_MEASURES], outputCol="measures",
+                              handleInvalid="keep"),
+              VectorIndexer(inputCol="measures", outputCol="features", maxCategories=4, handleInvalid="keep"),
+              C.forest("features", "label_idx", num_trees=10, seed=seed),
+              C.decode_labels(labels, output_col="species_predicted")]
+    return C.fit_pipeline(stable_layout(labelled, "sample_id"), stages)
+
+
+def fill_species(model: PipelineModel, samples: DataFrame) -> DataFrame:
+    """Each sample's species as given, as predicted, and the given one where it is recognised."""
+    given = F.when(F.col("species").isin(*RECOGNISED), F.col("species"))
+    return model.transform(samples).select(
+        "sample_id", given.alias("species_given"), "species_predicted",
+        F.coalesce(given, F.col("species_predicted")).alias("species"))
+
+
 # ---- jobs over the flower_samples table ---------------------------------------------
 
 def clean_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,6 +237,27 @@ def network_job(spark: SparkSession, tables_dir: str, report: str | None = None)
     return predictions
 
 
+def fill_missing_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Species of all samples, predicted where none is recognised.
+
+    Under ``out``: the saved ``model``, its ``accuracy`` on the samples it was not fitted on, and the
+    ``quarantine`` of samples with a NaN measure."""
+    out = out or work_path(spark, "species_fill_missing")
+    samples = distinct_samples(flower_samples(spark, tables_dir))
+    has_nan = F.greatest(*[F.coalesce(F.isnan(m), F.lit(False)) for m in FLOWER_MEASURES])
+    write_table(samples.where(has_nan).withColumn("reason", F.lit("NaN measure")), f"{out}/quarantine")
+    usable = samples.where(~has_nan)
+    in_train = seeded_bucket("sample_id", SPLIT_SEED) < F.lit(bucket_bound(0.7))
+    model = fit_species_pipeline(usable.where(in_train & F.col("species").isin(*RECOGNISED)))
+    model.write().overwrite().save(f"{out}/model")
+    filled = fill_species(PipelineModel.load(f"{out}/model"), usable)
+    hit = (F.col("species_given") == F.col("species_predicted")).cast("double")
+    write_table(filled.where(~in_train & F.col("species_given").isNotNull())
+                .agg(F.count(F.lit(1)).alias("rows"), F.avg(hit).alias("accuracy"))
+                .withColumn("error", 1 - F.col("accuracy")), f"{out}/accuracy")
+    return filled
+
+
 def forest_importance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of the forest's impurity reduction owed to each measure.
 
