@@ -20,12 +20,12 @@ number.  Rows without a key join a class but never name one.  Only the key
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabforge.llm.rolling_hash import BYTE_VALUES, mixed, prefix_hashes, range_hashes, window_hashes
@@ -42,6 +42,8 @@ TOKENS = 128
 LEAF_DOCS = 4096
 #: A node of up to this many documents branches inside one task, a larger one over many.
 NODE_DOCS = 250_000
+#: A node branches by the best of so many tokens drawn by chance.
+PLACES_TRIED = 8
 #: Likely links held in memory before they are reduced to a forest.
 MAX_HELD_LINKS = 500_000
 MEMBER_TYPE = "node long, rep long, label long, sketch binary"
@@ -156,25 +158,38 @@ def forest_of_parts(n: int, parts: Iterator[tuple]) -> tuple[np.ndarray, np.ndar
     return reduced()[0][:2]
 
 
-def leaves(nodes: np.ndarray, sketch: np.ndarray) -> Iterator[np.ndarray]:
-    """Rows of all nodes small enough to compare; larger ones branch by one or two tokens."""
-    sizes = np.diff(np.flatnonzero(np.diff(nodes, prepend=nodes[0] - 1, append=nodes[-1] - 1)))
-    small = np.repeat(sizes <= LEAF_DOCS, sizes)
-    yield np.flatnonzero(small)
-    ends = np.cumsum(sizes)
-    for end, size in zip(ends[sizes > LEAF_DOCS], sizes[sizes > LEAF_DOCS]):
-        rng = np.random.default_rng(int(nodes[end - 1]) & 0xFFFFFFFF)
-        waiting = [np.arange(end - size, end)]
-        while waiting:
-            rows = waiting.pop()
-            if len(rows) <= LEAF_DOCS or (sketch[rows] == sketch[rows[0]]).all():
-                yield rows
-                continue
-            varied = np.flatnonzero((sketch[rows] != sketch[rows[0]]).any(axis=0))
-            for place in rng.choice(varied, min(len(varied), 1 + int(rng.random() < 0.25)), replace=False):
-                order = rows[np.argsort(sketch[rows, place], kind="stable")]
-                cuts = np.flatnonzero(np.diff(sketch[order, place])) + 1
-                waiting += [np.sort(part) for part in np.split(order, cuts) if len(part) > 1]
+def likely_in_large(rows: np.ndarray, sketch: np.ndarray, rng: np.random.Generator
+                    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Likely pairs of a node too large to compare: it branches until its parts are small.
+
+    Near copies differ in few tokens, so that branching parts them slowly, and some for good.  Rows
+    with equal sketches are therefore paired with the first of them, and all likely partners of
+    one row, drawn anew for each part, with that row."""
+    _, first, which = np.unique(sketch[rows], axis=0, return_index=True, return_inverse=True)
+    heads = first[which.ravel()]
+    copies = np.flatnonzero(heads != np.arange(len(rows)))
+    yield rows[copies], rows[heads[copies]], np.full(len(copies), TOKENS)
+    waiting = [rows[np.sort(first)]]
+    while waiting:
+        rows = waiting.pop()
+        if len(rows) <= LEAF_DOCS:
+            for left, right, agree in likely_pairs(np.zeros(len(rows), np.int64), sketch[rows]):
+                yield rows[left], rows[right], agree
+            continue
+        centre = rows[rng.integers(len(rows))]
+        equal = sketch[rows] == sketch[centre]
+        agree = np.count_nonzero(equal, axis=1)
+        near = (agree >= LIKELY_TOKENS) & (rows != centre)
+        yield rows[near], np.full(near.sum(), centre), agree[near]
+        varied = np.flatnonzero(~equal.all(axis=0))
+        places = rng.choice(varied, min(len(varied), PLACES_TRIED), replace=False)
+        most = np.array([np.bincount(sketch[rows, p]).max() for p in places])
+        # A second branch makes up for pairs that the first parts, but must not undo the progress.
+        twice = 2 * most.min() <= len(rows) and rng.random() < 0.25
+        for place in places[np.argsort(most, kind="stable")[:1 + twice]]:
+            order = rows[np.argsort(sketch[rows, place], kind="stable")]
+            cuts = np.flatnonzero(np.diff(sketch[order, place])) + 1
+            waiting += [np.sort(part) for part in np.split(order, cuts) if len(part) > 1]
 
 
 def whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -195,10 +210,14 @@ def whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def _likely_in(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     nodes = table["node"].to_numpy()
     sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, TOKENS)
-    for rows in leaves(nodes, sketch):
-        if len(rows):
-            for left, right, agree in likely_pairs(nodes[rows], sketch[rows]):
-                yield rows[left], rows[right], agree
+    cuts = np.flatnonzero(np.diff(nodes, prepend=nodes[0] - 1, append=nodes[-1] - 1))
+    sizes = np.diff(cuts)
+    small = np.flatnonzero(np.repeat(sizes <= LEAF_DOCS, sizes))
+    for left, right, agree in likely_pairs(nodes[small], sketch[small]):
+        yield small[left], small[right], agree
+    for begin, size in zip(cuts[:-1][sizes > LEAF_DOCS].tolist(), sizes[sizes > LEAF_DOCS].tolist()):
+        rng = np.random.default_rng(int(nodes[begin]) & 0xFFFFFFFF)
+        yield from likely_in_large(np.arange(begin, begin + size), sketch, rng)
 
 
 def _pair_batch(table: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
@@ -244,27 +263,48 @@ def settle_members(batches: Iterator[pa.RecordBatch], min_percent: int) -> Itera
         yield _pair_batch(table, *np.concatenate(links).T)
 
 
-def branch_large_nodes(rows: DataFrame) -> DataFrame:
-    """Rows of nodes of bounded size: larger ones branch by one token, a quarter of them by two."""
-    done, depth = None, 0
+def _agreeing(a: Column, b: Column) -> Column:
+    """In how many tokens two sketches agree."""
+    return F.aggregate(F.sequence(F.lit(1), F.lit(TOKENS)), F.lit(0), lambda n, i: n + (
+        a.substr(i, F.lit(1)) == b.substr(i, F.lit(1))).cast("int"))
+
+
+def branch_large_nodes(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of nodes of bounded size, and likely links (``node, a, b``) found on the way.
+
+    This is ``likely_in_large`` for nodes that no task could hold.  Rows of a node with equal
+    sketches leave it but for one, so that some token always parts the rest."""
+    done, found = [], [rows.select("node", F.col("rep").alias("a"), F.col("rep").alias("b")).limit(0)]
     while True:
         large = (rows.groupBy("node").agg(F.count("*").alias("_size"))
                  .where(F.col("_size") > NODE_DOCS).select("node").checkpoint())
         if large.isEmpty():
-            return rows if done is None else done.unionByName(rows)
-        small = rows.join(large, "node", "left_anti")
-        done = small if done is None else done.unionByName(small)
-        depth += 1
-
-        def token(turn: int):
-            place = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(TOKENS)).cast("int")
-            return F.xxhash64("node", F.lit(turn), F.col("sketch").substr(place + 1, F.lit(1)))
-
-        second = F.pmod(F.xxhash64("node", F.lit(-depth)), F.lit(4)) == 0
-        branches = F.when(second, F.array(token(2 * depth), token(2 * depth + 1))).otherwise(
-            F.array(token(2 * depth)))
-        rows = (rows.join(large, "node", "left_semi")
-                .withColumn("node", F.explode(branches)).checkpoint())
+            return reduce(DataFrame.unionByName, [*done, rows]), reduce(DataFrame.unionByName, found)
+        done.append(rows.join(large, "node", "left_anti"))
+        rows = rows.join(large, "node", "left_semi")
+        heads = rows.groupBy("node", "sketch").agg(F.min("rep").alias("rep")).checkpoint()
+        centres = heads.groupBy("node").agg(F.min_by(F.struct("rep", "sketch"), F.xxhash64("node", "rep")).alias("c"))
+        copies = rows.join(heads.withColumnRenamed("rep", "a"), ["node", "sketch"]).select(
+            "node", "a", F.col("rep").alias("b"))
+        near = heads.join(centres, "node").where(_agreeing(F.col("sketch"), F.col("c.sketch")) >= LIKELY_TOKENS)
+        found.append(copies.unionByName(near.select("node", F.least("c.rep", "rep").alias("a"),
+                                                    F.greatest("c.rep", "rep").alias("b")))
+                     .where("a <> b").checkpoint())
+
+        def token(place: Column) -> Column:
+            return F.col("sketch").substr(place, F.lit(1))
+
+        values = heads.select("node", F.explode(F.sequence(F.lit(1), F.lit(TOKENS))).alias("place"), "sketch")
+        split = (values.groupBy("node", "place", token(F.col("place")).alias("token")).agg(F.count("*").alias("n"))
+                 .groupBy("node", "place").agg((F.max("n") / F.sum("n")).alias("most")).where("most < 1"))
+        # Among places that part the node about equally well, chance decides.
+        best = split.groupBy("node").agg(F.slice(F.array_sort(F.collect_list(F.struct(
+            F.ceil(F.col("most") * 20).alias("twentieths"), F.xxhash64("node", "place").alias("draw"), "place"))),
+            1, 2).alias("best"))
+        twice = (F.pmod(F.xxhash64("node", F.lit(1)), F.lit(4)) == 0) & (F.col("best")[0]["twentieths"] <= 10)
+        branches = F.transform(F.slice("best", F.lit(1), F.when(twice, 2).otherwise(1)), lambda b: F.xxhash64(
+            "node", b["place"], token(b["place"])))
+        rows = (heads.join(best, "node").select(F.explode(branches).alias("node"), "rep", "sketch").checkpoint())
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -309,7 +349,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     reps = (sketched.join(classes.select("rep"), F.col("id") == F.col("rep"), "left_semi")
             .dropDuplicates(["id"]).withColumnRenamed("id", "rep"))
     roots = reps.select("rep", "sketch", F.posexplode("roots").alias("tree", "token"))
-    nodes = branch_large_nodes(roots.select(
+    nodes, found = branch_large_nodes(roots.select(
         F.xxhash64("tree", "token").alias("node"), "rep", "sketch"))
 
     def by_node(rows: DataFrame, work, schema: str, name: str) -> DataFrame:
@@ -333,7 +373,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     "shingle_sets").dropDuplicates(["id"])
 
     proposed = by_node(nodes.withColumn("label", F.lit(0).cast("long")), propose_links,
-                       "node long, a long, b long", "likely_links")
+                       "node long, a long, b long", "likely_links").unionByName(found)
     pairs = proposed.select("a", "b").distinct()
     sets = full_sets(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
     tried = kept(pairs.join(sets.select(F.col("id").alias("a"), F.col("hashes").alias("_a")), "a")

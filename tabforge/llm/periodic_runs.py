@@ -142,10 +142,10 @@ class CommonPrefixes:
         return common
 
 
-def _grid_matches(words: np.ndarray, docs: np.ndarray, longest: int
+def _grid_matches(words: np.ndarray, docs: np.ndarray, longest: int, at_once: int
                   ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Grid places that equal the place a period later, and the periods, for one period after the
-    other; some ``BLOCK_WORDS`` at a time, never dividing a period."""
+    other; some ``at_once`` at a time, never dividing a period."""
     places, periods, size = [], [], 0
     for period in range(1, longest // MIN_PERIODS + 1):
         grid = _grid(period)
@@ -153,7 +153,7 @@ def _grid_matches(words: np.ndarray, docs: np.ndarray, longest: int
         places.append(a)
         periods.append(period)
         size += len(a)
-        if size >= BLOCK_WORDS or period == longest // MIN_PERIODS:
+        if size >= at_once or period == longest // MIN_PERIODS:
             a, q = np.concatenate(places), np.repeat(periods, [len(p) for p in places])
             same = docs[a] == docs[a + q]
             yield a[same], q[same]
@@ -165,11 +165,11 @@ def _grid(period):
     return np.maximum(MIN_WORDS - period, (MIN_PERIODS - 1) * period)
 
 
-def find_runs(words: np.ndarray, docs: np.ndarray, longest: int) -> pd.DataFrame:
+def find_runs(words: np.ndarray, docs: np.ndarray, longest: int, at_once: int = BLOCK_WORDS) -> pd.DataFrame:
     """All runs in documents of at most ``longest`` words, as places in ``words``."""
     prefixes = CommonPrefixes(words, docs)
     found = [pd.DataFrame({"start": [], "end": [], "period": []}, dtype="int64")]
-    for a, period in _grid_matches(words, docs, longest):
+    for a, period in _grid_matches(words, docs, longest, at_once):
         ends = a + period + prefixes.of(a, a + period)
         # Of a run's grid places the first is enough: the run begins less than a grid step before.
         seen = pd.DataFrame({"period": period, "end": ends, "a": a}).drop_duplicates(["period", "end"])
@@ -201,7 +201,7 @@ def _report(words: list[bytes], runs: np.ndarray, with_text: bool) -> tuple:
             hashlib.sha256(lines.encode()).hexdigest(), hashlib.sha256(kept).hexdigest())
 
 
-def _judge(texts: list[list[bytes]], with_text: bool) -> Iterator[tuple]:
+def _judge(texts: list[list[bytes]], with_text: bool, at_once: int) -> Iterator[tuple]:
     """Reports of the documents of one block."""
     sizes = np.array([len(t) for t in texts])
     starts = np.cumsum(sizes + 1) - sizes - 1
@@ -211,7 +211,7 @@ def _judge(texts: list[list[bytes]], with_text: bool) -> Iterator[tuple]:
     inside = np.ones(len(docs), bool)
     inside[starts + sizes] = False
     words[inside] = numbers + 1
-    runs = find_runs(words, docs, int(sizes.max()))
+    runs = find_runs(words, docs, int(sizes.max()), at_once)
     owner = docs[runs["start"].to_numpy()]
     rows = np.column_stack([runs["start"] - starts[owner], runs["end"] - runs["start"], runs["period"]])
     cuts = np.searchsorted(owner, np.arange(len(texts) + 1))
@@ -220,7 +220,7 @@ def _judge(texts: list[list[bytes]], with_text: bool) -> Iterator[tuple]:
 
 
 def periodic_runs(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                  with_text: bool = True) -> DataFrame:
+                  with_text: bool = True, block_words: int = BLOCK_WORDS) -> DataFrame:
     """One row per document: ``n_words``, its ``runs`` by start and period, ``kept_text`` (the words
     left, joined by a space; null unless ``with_text``), and SHA-256 digests of the list of runs
     and of the kept text.  Other columns are not read."""
@@ -230,11 +230,11 @@ def periodic_runs(docs: DataFrame, key: str = "doc_id", text: str = "text",
     def judged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = [(t or "").encode().split() for t in batch["text"]]
-            blocks = np.cumsum([len(t) + 1 for t in texts]) // BLOCK_WORDS
+            blocks = np.cumsum([len(t) + 1 for t in texts]) // block_words
             cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(texts)]
             for begin, end in zip(cuts, cuts[1:]):
                 if begin < end:
-                    result = pd.DataFrame(list(_judge(texts[begin:end], with_text)), columns=names)
+                    result = pd.DataFrame(list(_judge(texts[begin:end], with_text, block_words)), columns=names)
                     result.insert(0, "id", batch["id"].to_numpy()[begin:end])
                     yield result
 

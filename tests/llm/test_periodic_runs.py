@@ -42,12 +42,11 @@ def made_up_texts() -> list[str | None]:
 
 
 @pytest.mark.parametrize("block", [50, 200_000])
-def test_runs_and_collapsed_texts_match_the_scan(spark, monkeypatch, block):
-    monkeypatch.setattr(periodic_runs, "BLOCK_WORDS", block)
+def test_runs_and_collapsed_texts_match_the_scan(spark, block):
     texts = made_up_texts()
     docs = spark.createDataFrame([(i, t, "clash", 1) for i, t in enumerate(texts)],
                                  "doc_id long, text string, runs string, n_words int").coalesce(1)
-    found = periodic_runs.periodic_runs(docs)
+    found = periodic_runs.periodic_runs(docs, block_words=block)
     top = {r.doc_id: r for r in run_digest(found).collect()}
     rows = {r.doc_id: r for r in found.collect()}
     for i, text in enumerate(texts):

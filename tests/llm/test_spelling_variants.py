@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from tabforge.llm import spelling_variants as variants
@@ -32,10 +34,25 @@ def made_up_words() -> dict[str, int]:
     return counts
 
 
-@pytest.mark.parametrize("cell_words, leaf_words, pairs", [(20_000, 64, 1 << 21), (10, 2, 50)])
-def test_forms_and_roots_match_all_pairs(spark, monkeypatch, cell_words, leaf_words, pairs):
-    for name, value in (("CELL_WORDS", cell_words), ("LEAF_WORDS", leaf_words), ("PAIRS_AT_ONCE", pairs)):
-        monkeypatch.setattr(variants, name, value)
+def test_cell_search_with_tiny_boxes_finds_all_near_words(monkeypatch):
+    monkeypatch.setattr(variants, "LEAF_WORDS", 2)
+    monkeypatch.setattr(variants, "PAIRS_AT_ONCE", 50)
+    counts = made_up_words()
+    for length in (8, 9):
+        rows = [(lives, w, n) for w, n in counts.items() for lives in (True, False)
+                if len(w) == length or (len(w) == length - 1 and not lives)]
+        cell = pd.DataFrame(rows, columns=["lives", "word", "n"])
+        cell["letters"] = variants.letter_vectors(cell["word"].tolist()).view(np.int64)
+        got = variants.search_cell(cell).groupby("word")["n_near"].sum().to_dict()
+        own = [w for w in counts if len(w) == length]
+        near = {w: sum(is_near(w, o) for o in (own if len(w) < length else [o for o in counts if len(o) in (
+            length - 1, length)])) for w in counts if len(w) in (length - 1, length)}
+        assert got == {w: n for w, n in near.items() if n}
+
+
+@pytest.mark.parametrize("cell_words", [20_000, 10])
+def test_forms_and_roots_match_all_pairs(spark, monkeypatch, cell_words):
+    monkeypatch.setattr(variants, "CELL_WORDS", cell_words)
     counts = made_up_words()
     near = {w: [] for w in counts}
     for a, b in combinations(counts, 2):

@@ -7,6 +7,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,12 +119,53 @@ def test_pair_at_the_limit_is_likely_though_its_sketches_differ():
     assert found.tolist() == [[0, 1, 85]]
 
 
-def test_large_node_branches_until_leaves_are_small():
+def node_links(monkeypatch, sketch: np.ndarray, node: int) -> list[tuple[int, int]]:
+    """The links that a task proposes for one node, with small nodes of at most 50 documents."""
+    monkeypatch.setattr(near_dedup, "LEAF_DOCS", 50)
+    n = len(sketch)
+    rows = pa.RecordBatch.from_arrays([pa.array(np.full(n, node)), pa.array(np.arange(n)), pa.array(
+        [row.tobytes() for row in sketch])], names=["node", "rep", "sketch"])
+    return [pair for links in near_dedup.propose_links(iter([rows])) for pair in
+            zip(links["a"].to_pylist(), links["b"].to_pylist())]
+
+
+def test_large_node_of_near_copies_is_linked_throughout(monkeypatch):
     rng = np.random.default_rng(1)
-    sketch = rng.integers(0, 3, (near_dedup.LEAF_DOCS + 500, near_dedup.TOKENS)).astype(np.uint8)
-    parts = list(near_dedup.leaves(np.zeros(len(sketch), np.int64), sketch))
-    assert max(map(len, parts)) <= near_dedup.LEAF_DOCS
-    assert len(np.unique(np.concatenate(parts))) == len(sketch)
+    sketch = np.tile(rng.integers(0, 256, near_dedup.TOKENS), (1500, 1)).astype(np.uint8)
+    changed = rng.random(sketch.shape) < rng.choice([0, 0.02, 0.1], (len(sketch), 1))
+    sketch[changed] = rng.integers(0, 256, changed.sum())
+    links = node_links(monkeypatch, sketch, 1)
+    assert len(links) == len(sketch) - 1  # a tree over all of them
+
+
+def test_large_nodes_keep_pairs_at_the_limit_together(monkeypatch):
+    """Of pairs that agree in four of five tokens, at least nine in ten meet in one of the trees."""
+    rng = np.random.default_rng(3)
+    first = rng.integers(0, 256, (600, near_dedup.TOKENS)).astype(np.uint8)
+    second = np.where(rng.random(first.shape) < 0.8, first, rng.integers(0, 256, first.shape)).astype(np.uint8)
+    found = {pair for tree in range(near_dedup.TREES)
+             for pair in node_links(monkeypatch, np.concatenate([first, second]), tree)}
+    assert sum((i, i + 600) in found for i in range(600)) >= 540
+
+
+def test_many_near_copies_in_large_nodes_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "NODE_DOCS", 60)
+    rng = random.Random(9)
+    base, texts = [f"w{i}" for i in range(60)], []
+    for _ in range(200):
+        words = list(base)
+        for _ in range(rng.choice([1, 2, 3])):
+            words[rng.randrange(60)] = f"x{rng.randrange(9)}"
+        texts.append(" ".join(words))
+    texts += [" ".join(rng.choices(base, k=50)) for _ in range(100)]
+    sets = [set(zip(t.split(), t.split()[1:])) for t in texts]
+    component = list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        if component[a] != component[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            low, high = sorted((component[a], component[b]))
+            component = [low if c == high else c for c in component]
+    got = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.component_id for r in got.orderBy("doc_id").collect()] == component
 
 
 def test_fm_index_finds_every_occurrence():
