@@ -74,6 +74,25 @@ def mlp(layers: list[int], features_col: str, label_col: str, seed: int = 1234,
                                           blockSize=block_size)
 
 
+def choose_iterations(train: DataFrame, layers: list[int], features_col: str, label_col: str, key: str,
+                      seed: int = 1234, choices: tuple[int, ...] = (5, 15, 40, 100)) -> int:
+    """How long to train a network: to the end, unless there are few rows for its weights.
+
+    With fewer than 200 rows for each weight a network can learn its rows by heart.  Then one
+    network per choice is fitted on four fifths of the rows, and the best on the rest decides."""
+    weights = sum((a + 1) * b for a, b in zip(layers, layers[1:]))
+    if train.count() >= 200 * weights:
+        return choices[-1]
+    inner = seeded_bucket(key, 4321) < F.lit(bucket_bound(0.8))
+    check = train.where(~inner)
+
+    def accuracy(iterations: int) -> float:
+        model = fit_on(train.where(inner), mlp(layers, features_col, label_col, seed, iterations), key=key)
+        return accuracy_table(model.transform(check), label_col).first()["accuracy"] or 0.0
+
+    return max(choices, key=accuracy)
+
+
 def forest(features_col: str, label_col: str, num_trees: int = 10, seed: int = 1234,
            max_depth: int = 5, max_bins: int = 32) -> RandomForestClassifier:
     return RandomForestClassifier(featuresCol=features_col, labelCol=label_col, numTrees=num_trees,
@@ -86,26 +105,36 @@ def tree(features_col: str, label_col: str, max_depth: int = 5, max_bins: int =
                                   maxBins=max_bins, impurity="gini", minInstancesPerNode=1, seed=seed)
 
 
-def cut_tree_prediction(nodes: dict[int, dict], values: Column, depth: int) -> Column:
-    """The prediction of a tree cut at ``depth``, as a column expression.
+def answers_by_depth(nodes: dict[int, dict], max_depth: int) -> dict[int, list[float]]:
+    """For each leaf of a tree, numbered from left to right, its ancestors' majority classes.
 
-    ``nodes`` is :func:`tree_node_map` of the tree and ``values`` its
-    feature vector as an array.  A node at the cut answers with its own
-    majority class.  Trees grow level by level and a node's split never
-    depends on the depth limit, so this equals the prediction of the same
-    tree fitted with ``maxDepth = depth``: pruning there merges two leaves
-    only when they agree, and their parent's majority then agrees too.
-    """
-    def walk(node_id: int, left_depth: int) -> Column:
+    Entry ``d`` is what the tree answers when it is cut at depth ``d``.  Trees grow level by level
+    and a split never depends on the depth limit, so this is also what the same tree fitted with
+    ``maxDepth = d`` answers."""
+    answers: dict[int, list[float]] = {}
+
+    def walk(node_id: int, above: list[float]) -> None:
         node = nodes[node_id]
-        if node["left"] < 0 or left_depth == 0:
-            return F.lit(float(node["prediction"]))
-        value = values.getItem(node["feature"])
-        goes_left = (value.isin(*[float(v) for v in node["values"]]) if node["categorical"]
-                     else value <= F.lit(float(node["values"][0])))
-        return F.when(goes_left, walk(node["left"], left_depth - 1)) \
-            .otherwise(walk(node["right"], left_depth - 1))
-    return walk(0, depth)
+        path = [*above, float(node["prediction"])]
+        if node["left"] < 0:
+            answers[len(answers)] = path + path[-1:] * (max_depth + 1 - len(path))
+        else:
+            walk(node["left"], path)
+            walk(node["right"], path)
+
+    walk(0, [])
+    return answers
+
+
+def hits_by_depth(model, rows: DataFrame, label_col: str, max_depth: int) -> dict[int, float | None]:
+    """Accuracy of a fitted tree cut at each depth, from one count of rows per leaf and label."""
+    answers = answers_by_depth(tree_node_map(rows.sparkSession, model), max_depth)
+    finder = model.copy().setLeafCol("_leaf")
+    # At most one row per leaf and class.
+    counts = finder.transform(rows).groupBy("_leaf", F.col(label_col).cast("double").alias("label")).count().collect()
+    total = sum(r["count"] for r in counts)
+    return {d: sum(r["count"] for r in counts if answers[int(r["_leaf"])][d] == r["label"]) / total if total else None
+            for d in range(1, max_depth + 1)}
 
 
 def cut_tree_size(nodes: dict[int, dict], depth: int) -> int:
@@ -141,17 +170,12 @@ def choose_tree_depth(train: DataFrame, features_col: str, label_col: str, key:
     try:
         fit_part, check_part = data.where(inner), data.where(~inner)
         model = tree(features_col, label_col, max_depth=max_depth, max_bins=max_bins).fit(fit_part)
-        nodes = tree_node_map(train.sparkSession, model)
-        scored = check_part.select(F.col(label_col).cast("double").alias("_label"),
-                                   vector_to_array(F.col(features_col)).alias("_values"))
-        hits = [F.avg((cut_tree_prediction(nodes, F.col("_values"), d) == F.col("_label"))
-                      .cast("double")).alias(f"d{d}") for d in range(1, max_depth + 1)]
-        accuracies = scored.agg(*hits).first()
+        accuracies = hits_by_depth(model, check_part, label_col, max_depth)
     finally:
         data.unpersist()
     best_depth, best_acc = max_depth, -1.0
     for depth in range(1, max_depth + 1):
-        acc = accuracies[f"d{depth}"]
+        acc = accuracies[depth]
         if acc is not None and acc > best_acc + 1e-12:
             best_depth, best_acc = depth, acc
     return best_depth

@@ -5,15 +5,23 @@ frequent first, ties by the text in code-point order; null and values not
 seen when fitting take the next index.  All columns are learnt in one
 aggregation pass: the columns are unpivoted to ``(column_name, value)``
 pairs, which partial aggregation collapses before the shuffle.
+
+Dictionaries of up to ``MAX_DICTIONARY_ENTRIES`` values travel inside fitted
+indexers.  Larger ones stay tables: they are ranked in ranges and applied by
+joins.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabforge.operators.running import ranked
+
 # A dictionary is shipped to every task inside the fitted indexer, so its
 # size is checked before it is collected.
 MAX_DICTIONARY_ENTRIES = 1_000_000
@@ -29,12 +37,21 @@ def unpivot_as_text(df: DataFrame, columns: list[str], name_col: str = "column_n
     return df.select(*keep, pairs.alias("_p")).select(*keep, f"_p.{name_col}", f"_p.{value_col}")
 
 
+def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``(column_name, value, rows)``: how often each column has each value, null included."""
+    return (unpivot_as_text(df.select(*columns), columns)
+            .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows")))
+
+
 def category_dictionary(df: DataFrame, columns: list[str]) -> DataFrame:
     """``(column_name, value, rows, idx)``: one row per column and distinct value,
     null included as its own row.  Non-null values are ranked by rows desc,
     then value asc, from 0.0; null gets the number of non-null values."""
-    counts = (unpivot_as_text(df.select(*columns), columns)
-              .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows")))
+    return rank_values(value_counts(df, columns))
+
+
+def rank_values(counts: DataFrame) -> DataFrame:
+    """Add the index of each value to :func:`value_counts`."""
     rank_w = Window.partitionBy("column_name", F.col("value").isNull()).orderBy(
         F.col("rows").desc(), F.col("value").asc())
     size_w = Window.partitionBy("column_name")
@@ -44,6 +61,34 @@ def category_dictionary(df: DataFrame, columns: list[str]) -> DataFrame:
         .otherwise(F.row_number().over(rank_w) - 1).cast("double").alias("idx"))
 
 
+def rank_many_values(counts: DataFrame) -> DataFrame:
+    """The same as :func:`rank_values`, without bringing a column's values together in one task."""
+    places = ranked(counts.where("value IS NOT NULL"), ["column_name"], [F.col("rows").desc(), F.col("value")], "place")
+    sizes = counts.groupBy("column_name").agg(F.count("value").cast("double").alias("idx"))
+    nulls = counts.where("value IS NULL").join(sizes, "column_name")
+    return (places.withColumn("idx", (F.col("place") - 1).cast("double")).drop("place")
+            .unionByName(nulls).select("column_name", "value", "rows", "idx"))
+
+
+@dataclass
+class JoinedIndexer:
+    """Applies dictionaries of any size by one join per column; null and unseen values take the
+    index after the last."""
+
+    dictionary: DataFrame
+    sizes: dict[str, int]  # values per column, without null
+    input_cols: list[str]
+    output_cols: list[str]
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        for c, o in zip(self.input_cols, self.output_cols):
+            entries = self.dictionary.where((F.col("column_name") == c) & F.col("value").isNotNull()).select(
+                F.col("value").alias("_value"), F.col("idx").alias(o))
+            df = df.join(entries, F.col(c).cast("string") == F.col("_value"), "left").drop("_value").withColumn(
+                o, F.coalesce(o, F.lit(float(self.sizes.get(c, 0)))))
+        return df
+
+
 def dictionary_labels(dictionary: DataFrame, columns: list[str]) -> dict[str, list[str]]:
     """Collect each column's non-null values in index order (checked size)."""
     entries = dictionary.where(F.col("value").isNotNull())

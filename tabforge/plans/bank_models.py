@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from tabforge.functions.hashing import bucket_bound, seeded_bucket
 from tabforge.operators import classify as C
-from tabforge.operators.indexing import (category_dictionary, dictionary_labels,
-                                         indexer_from_labels, vector_slot_categories)
+from tabforge.operators import indexing
+from tabforge.operators.indexing import (JoinedIndexer, dictionary_labels, indexer_from_labels, rank_many_values,
+                                         rank_values, value_counts, vector_slot_categories)
 from tabforge.operators.inspect import (logistic_weights, save_model, svm_weights, tree_node_map,
                                         tree_nodes, tree_text)
 from tabforge.operators.latest import current_contacts
@@ -49,6 +50,7 @@ class PreparedFeatures:
     dictionary: DataFrame       # column_name, value, rows, idx
     indexer: object             # fitted indexers, source columns -> idx_*
     category_counts: dict       # idx_* name -> number of dictionary entries
+    min_bins: int = 0           # categories of the widest column, over unusable rows too
 
 
 def usable(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -66,12 +68,20 @@ def target_column(label: str = "label"):
 
 
 def fit_dictionaries(rows: DataFrame) -> tuple[DataFrame, object, dict]:
-    dictionary = category_dictionary(rows.select(*CATEGORY_SOURCES), CATEGORY_SOURCES)
-    dictionary = dictionary.persist()
+    """The dictionaries as a table, what applies them, and the number of entries of each index.
+
+    They are applied inside tasks while they are small, and by joins beyond that."""
+    value_table = value_counts(rows, CATEGORY_SOURCES).persist()
+    sizes = {r["column_name"]: r for r in value_table.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n"), F.count("value").alias("values")).collect()}
+    counts = {idx: int(sizes[src]["n"]) if src in sizes else 0
+              for src, idx in zip(CATEGORY_SOURCES, INDEX_FEATURES)}
+    if sum(r["values"] for r in sizes.values()) > indexing.MAX_DICTIONARY_ENTRIES:
+        dictionary = rank_many_values(value_table)
+        return dictionary, JoinedIndexer(dictionary, {c: r["values"] for c, r in sizes.items()},
+                                         CATEGORY_SOURCES, INDEX_FEATURES), counts
+    dictionary = rank_values(value_table)
     labels = dictionary_labels(dictionary, CATEGORY_SOURCES)
-    sizes = {r["column_name"]: r["n"] for r in
-             dictionary.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    counts = {idx: int(sizes.get(src, 0)) for src, idx in zip(CATEGORY_SOURCES, INDEX_FEATURES)}
     return dictionary, indexer_from_labels(labels, CATEGORY_SOURCES, INDEX_FEATURES), counts
 
 
@@ -95,10 +105,8 @@ def apply_features(rows: DataFrame, indexer, category_counts: dict | None = None
 def prepare_features(rows: DataFrame) -> PreparedFeatures:
     """Label and fifteen features over usable rows, dictionaries fitted on them.
 
-    The rows are checkpointed once: learning the dictionaries and applying
-    them then read the same materialised rows instead of recomputing the
-    latest delivery per contact twice."""
-    rows = checkpointed(rows)
+    The rows are read twice, to learn the dictionaries and to apply them, so they should come
+    from a table or checkpoint."""
     dictionary, indexer, counts = fit_dictionaries(rows)
     return PreparedFeatures(apply_features(rows, indexer, counts), dictionary, indexer, counts)
 
@@ -123,9 +131,11 @@ def with_target(features: DataFrame) -> DataFrame:
 def fit_network(train: DataFrame, seed: int = SPLIT_SEED):
     """Scaler fitted on the train part plus a 15-7-7-2 network."""
     scaler = C.standardizer(train, "features", "scaled")
-    model = C.fit_on(scaler.transform(train),
-                     C.mlp([len(FEATURES), 7, 7, 2], "scaled", "target", seed=seed,
-                           max_iter=100, block_size=128), key=KEY)
+    scaled = scaler.transform(train)
+    layers = [len(FEATURES), 7, 7, 2]
+    iterations = C.choose_iterations(scaled, layers, "scaled", "target", KEY, seed=seed)
+    model = C.fit_on(scaled, C.mlp(layers, "scaled", "target", seed=seed, max_iter=iterations, block_size=128),
+                     key=KEY)
     return scaler, model
 
 
@@ -136,7 +146,7 @@ def network_scores(scaler, model, rows: DataFrame) -> DataFrame:
         "prediction", (F.col("probability") > 0.5).cast("int"))
 
 
-def tree_inputs(features: DataFrame, train_filter) -> tuple[DataFrame, object, object, int]:
+def tree_inputs(features: DataFrame, train_filter, min_bins: int = 0) -> tuple[DataFrame, object, object, int]:
     """Index the label text, mark small raw slots categorical (fitted on the
     train part), and assemble the tree's feature vector with metadata."""
     labels = C.label_indexer(features.select(F.col("label").cast("string").alias("label_text")),
@@ -146,13 +156,13 @@ def tree_inputs(features: DataFrame, train_filter) -> tuple[DataFrame, object, o
     slots = C.categorical_slot_indexer(data.where(train_filter), "raw_vec", "raw_idx")
     data = VectorAssembler(inputCols=["raw_idx", *INDEX_FEATURES], outputCol="tree_features") \
         .transform(slots.transform(data))
-    bins = C.bins_for(data, "tree_features", FEATURES)
+    bins = max(min_bins, C.bins_for(data.where(train_filter), "tree_features", FEATURES))
     return data, labels, slots, bins
 
 
-def fit_tree(features: DataFrame, test_weight_bound: int):
+def fit_tree(features: DataFrame, test_weight_bound: int, min_bins: int = 0):
     is_test = seeded_bucket(KEY, SPLIT_SEED) >= F.lit(test_weight_bound)
-    data, labels, slots, bins = tree_inputs(features, ~is_test)
+    data, labels, slots, bins = tree_inputs(features, ~is_test, min_bins)
     depth = C.choose_tree_depth(data.where(~is_test), "tree_features", "label_idx", KEY,
                                 max_depth=5, max_bins=bins)
     model = C.fit_on(data.where(~is_test), C.tree("tree_features", "label_idx", max_depth=depth,
@@ -161,11 +171,13 @@ def fit_tree(features: DataFrame, test_weight_bound: int):
     return model, labels, scored
 
 
-def fit_forest(features: DataFrame, test_weight_bound: int, seed: int = SPLIT_SEED):
+def fit_forest(features: DataFrame, test_weight_bound: int, min_bins: int = 0, seed: int = SPLIT_SEED):
     is_test = seeded_bucket(KEY, SPLIT_SEED) >= F.lit(test_weight_bound)
-    data, labels, slots, bins = tree_inputs(features, ~is_test)
+    data, labels, slots, bins = tree_inputs(features, ~is_test, min_bins)
+    depth = C.choose_tree_depth(data.where(~is_test), "tree_features", "label_idx", KEY,
+                                max_depth=5, max_bins=bins)
     model = C.fit_on(data.where(~is_test), C.forest("tree_features", "label_idx", num_trees=10,
-                                                    seed=seed, max_depth=5, max_bins=bins), key=KEY)
+                                                    seed=seed, max_depth=depth, max_bins=bins), key=KEY)
     scored = C.decode_labels(labels).transform(model.transform(data.where(is_test)))
     return model, labels, scored
 
@@ -177,10 +189,14 @@ def prepared_table(spark: SparkSession, tables_dir: str, out: str | None = None
     """Prepare current contacts once; write the table, the dictionaries and the contacts
     that lack a balance or duration (``<out>/quarantine``)."""
     out = out or work_path(spark, "bank_features")
-    good, bad = usable(current_contacts(bank_contacts(spark, tables_dir).select(*SOURCE_COLUMNS)))
+    current = checkpointed(current_contacts(bank_contacts(spark, tables_dir).select(*SOURCE_COLUMNS)))
+    good, bad = usable(current)
     write_table(bad.withColumn("reason", F.lit("no balance or duration")), f"{out}/quarantine")
     prepared = prepare_features(good)
-    write_table(prepared.dictionary, f"{out}/dictionaries")
+    dictionary = write_table(prepared.dictionary, f"{out}/dictionaries")
+    values = dictionary.select("column_name", "value").union(
+        value_counts(bad, CATEGORY_SOURCES).select("column_name", "value")).distinct()
+    prepared.min_bins = values.groupBy("column_name").count().agg(F.max("count")).first()[0] or 0
     table = write_table(prepared.table, f"{out}/features")
     # Column metadata survives the Parquet round trip; it is re-attached so
     # the table works the same when read by other tools.
@@ -261,8 +277,8 @@ def network_job(spark: SparkSession, tables_dir: str, out: str | None = None) ->
 def tree_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Decision tree on the 70% part; test predictions, error table and rules."""
     out = out or work_path(spark, "bank_tree")
-    table, _ = prepared_table(spark, tables_dir)
-    model, _, scored = fit_tree(table, bucket_bound(0.7))
+    table, prepared = prepared_table(spark, tables_dir)
+    model, _, scored = fit_tree(table, bucket_bound(0.7), prepared.min_bins)
     predictions = write_table(scored.select(KEY, "label", "prediction", "predicted_label"),
                               f"{out}/predictions")
     write_table(C.accuracy_table(scored, "label_idx"), f"{out}/error")
@@ -282,36 +298,31 @@ def tree_depth_curve_job(spark: SparkSession, tables_dir: str, max_depth: int =
     data, _, _, bins = tree_inputs(table, ~is_test)
     model = C.fit_on(data.where(~is_test), C.tree("tree_features", "label_idx",
                                                   max_depth=max_depth, max_bins=bins), key=KEY)
+    test = data.where(is_test)
+    hits = C.hits_by_depth(model, test, "label_idx", max_depth)
+    majority = test.agg(F.greatest(F.count_if(F.col("label") == 1), F.count_if(F.col("label") != 1))
+                        / F.count(F.lit(1))).first()[0]
     nodes = tree_node_map(spark, model)
-    test = data.where(is_test).select(F.col("label"), F.col("label_idx"),
-                                      vector_to_array(F.col("tree_features")).alias("_values"))
-    hits = [F.avg((C.cut_tree_prediction(nodes, F.col("_values"), d) == F.col("label_idx"))
-                  .cast("double")).alias(f"d{d}") for d in range(1, max_depth + 1)]
-    majority = (F.greatest(F.sum((F.col("label") == 1).cast("int")),
-                           F.sum((F.col("label") != 1).cast("int"))) / F.count(F.lit(1)))
-    scores = test.agg(majority.alias("majority"), *hits).first()
-    rows = [(d, C.cut_tree_size(nodes, d), scores[f"d{d}"], scores["majority"])
-            for d in range(1, max_depth + 1)]
+    rows = [(d, C.cut_tree_size(nodes, d), hits[d], majority) for d in range(1, max_depth + 1)]
     return spark.createDataFrame(rows, "depth int, nodes int, accuracy double, majority_share double")
 
 
 def tree_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    table, _ = prepared_table(spark, tables_dir)
-    model, _, _ = fit_tree(table, bucket_bound(0.7))
+    table, prepared = prepared_table(spark, tables_dir)
+    model, _, _ = fit_tree(table, bucket_bound(0.7), prepared.min_bins)
     return tree_nodes(spark, model)
 
 
 def tree_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    table, _ = prepared_table(spark, tables_dir)
-    model, _, _ = fit_tree(table, bucket_bound(0.7))
+    table, prepared = prepared_table(spark, tables_dir)
+    model, _, _ = fit_tree(table, bucket_bound(0.7), prepared.min_bins)
     return tree_text(spark, model)
 
 
 def scored_models(spark: SparkSession, tables_dir: str) -> list[tuple[str, DataFrame]]:
     """Every classifier fitted on the same 60/40 split: ``(model, test rows)``
     pairs whose rows carry ``target`` and ``predicted`` (1 = subscribed)."""
-    table, _ = prepared_table(spark, tables_dir)
-    table = table.persist()
+    table, prepared = prepared_table(spark, tables_dir)
     data = with_target(table).withColumn("part", split_part())
     train, test = data.where(F.col("part") == "train"), data.where(F.col("part") == "test")
     results = []
@@ -329,7 +340,7 @@ def scored_models(spark: SparkSession, tables_dir: str) -> list[tuple[str, DataF
         "target", F.col("prediction").cast("int").alias("predicted"))))
 
     for name, fit in (("tree", fit_tree), ("forest", fit_forest)):
-        _, _, scored = fit(table, bucket_bound(0.6))
+        _, _, scored = fit(table, bucket_bound(0.6), prepared.min_bins)
         results.append((name, scored.select(
             target_column().alias("target"),
             F.when(F.col("predicted_label") == "1", 1).otherwise(0).alias("predicted"))))

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from conftest import assert_matches_sql
 from tabforge.operators import classify as C
+from tabforge.operators import indexing
 from tabforge.plans import bank_models as B
+from tabforge.plans import bank_reports
 
 
 @pytest.fixture(scope="module")
@@ -178,7 +180,6 @@ def test_depth_curve_grows_with_depth(spark, small_dir):
 
 @pytest.mark.parametrize("which", ["medium", "odd"])
 def test_cut_tree_equals_tree_fitted_to_that_depth(spark, medium_dir, data_root, which):
-    from pyspark.ml.functions import vector_to_array
     from tabforge.functions.hashing import bucket_bound, seeded_bucket
     from tabforge.operators.inspect import tree_node_map
     tables = medium_dir if which == "medium" else f"{data_root}/odd"
@@ -188,11 +189,14 @@ def test_cut_tree_equals_tree_fitted_to_that_depth(spark, medium_dir, data_root,
     train, check = data.where(~is_test).persist(), data.where(is_test)
     deepest = C.tree("tree_features", "label_idx", max_depth=4, max_bins=bins).fit(train)
     nodes = tree_node_map(spark, deepest)
+    answers = C.answers_by_depth(nodes, 4)
+    leaves = {r[B.KEY]: int(r.leaf) for r in deepest.copy().setLeafCol("leaf").transform(check).collect()}
+    hits = C.hits_by_depth(deepest, check, "label_idx", 4)
     for depth in range(1, 5):
         fitted = C.tree("tree_features", "label_idx", max_depth=depth, max_bins=bins).fit(train)
-        scored = fitted.transform(check).withColumn("_values", vector_to_array("tree_features"))
-        cut = C.cut_tree_prediction(nodes, F.col("_values"), depth)
-        assert scored.where(cut != F.col("prediction")).count() == 0
+        scored = fitted.transform(check)
+        assert all(answers[leaves[r[B.KEY]]][depth] == r.prediction for r in scored.collect())
+        assert hits[depth] == pytest.approx(C.accuracy_table(scored, "label_idx").first().accuracy)
         assert C.cut_tree_size(nodes, depth) == fitted.numNodes
     train.unpersist()
 
@@ -220,3 +224,35 @@ def test_comparison_and_confusion_brute_force(spark, small_dir, data_root, which
         assert m.accuracy == pytest.approx((tp + tn) / len(pdf))
         assert m.majority_share == pytest.approx(max(tp + fn, tn + fp) / len(pdf))
         scored.unpersist()
+
+
+def test_large_dictionaries_are_ranked_and_applied_by_joins(spark, medium_dir, monkeypatch):
+    """Beyond the size that is sent to tasks, the features are the same."""
+    contacts = spark.read.parquet(f"{medium_dir}/bank_contacts.parquet")
+    rows = B.current_usable(contacts).where("contact_id % 3 = 0").persist()
+    small = B.prepare_features(rows)
+    monkeypatch.setattr(indexing, "MAX_DICTIONARY_ENTRIES", 10)
+    large = B.prepare_features(rows)
+    assert isinstance(large.indexer, indexing.JoinedIndexer) and large.category_counts == small.category_counts
+    for a, b in ((small.dictionary, large.dictionary), (small.table, large.table)):
+        assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
+    unseen = rows.limit(5).withColumn("job", F.lit("astronaut"))
+    assert {r.idx_job for r in large.indexer.transform(unseen).collect()} == \
+        {r.idx_job for r in small.indexer.transform(unseen).collect()}
+    rows.unpersist()
+
+
+def test_models_on_few_contacts_beat_the_majority(spark, small_dir, tmp_path):
+    """A small table has more weights and categories than rows to learn them from."""
+    B.network_job(spark, small_dir, str(tmp_path))
+    tested = spark.read.parquet(f"{tmp_path}/predictions")
+    share = tested.agg(F.avg("target")).first()[0]
+    accuracy = spark.read.parquet(f"{tmp_path}/accuracy").first().accuracy
+    assert accuracy >= max(share, 1 - share) + 0.01
+    assert all(r.accuracy >= r.majority_share for r in B.comparison_job(spark, small_dir).collect())
+
+
+def test_tree_has_a_bin_for_every_category_of_current_contacts(spark, small_dir):
+    _, prepared = B.prepared_table(spark, small_dir)
+    needed = {r.bins_needed for r in bank_reports.category_cardinality_job(spark, small_dir).collect()}
+    assert {max(32, prepared.min_bins)} == needed
