@@ -154,17 +154,22 @@ def place_words(words: DataFrame, cells: dict[int, Node]) -> DataFrame:
             if batch.empty:
                 continue
             vectors = letter_vectors(batch["word"].tolist())
-            batch["letters"] = vectors.view(np.int64)
             lengths = batch["word"].str.len().to_numpy()
+            rows, names, lives = [], [], []
             for n in np.unique(lengths).tolist():
                 own = np.flatnonzero(lengths == n)
                 tree, longer = cells.get(n, whole), cells.get(n + 1, whole)
-                for length, lives, found in ((n, True, homes(tree, vectors, own)),
-                                             (n, False, leaves_within(tree, vectors, own, 2)),
-                                             (n + 1, False, leaves_within(longer, vectors, own, 1))):
-                    for cell, rows in found:
-                        yield batch.iloc[rows].assign(cell=f"{length}:{cell.name}", lives=lives)[
-                            ["cell", "lives", "word", "n", "letters"]]
+                for length, home, found in ((n, True, homes(tree, vectors, own)),
+                                            (n, False, leaves_within(tree, vectors, own, 2)),
+                                            (n + 1, False, leaves_within(longer, vectors, own, 1))):
+                    for cell, members in found:
+                        rows.append(members)
+                        names.append(f"{length}:{cell.name}")
+                        lives.append(home)
+            sizes, at = [len(r) for r in rows], np.concatenate(rows)
+            yield pd.DataFrame({"cell": np.repeat(np.array(names, object), sizes), "lives": np.repeat(lives, sizes),
+                                "word": batch["word"].to_numpy()[at], "n": batch["n"].to_numpy()[at],
+                                "letters": vectors.view(np.int64)[at]})
 
     return words.mapInPandas(placed, PLACED_TYPE)
 
