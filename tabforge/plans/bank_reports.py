@@ -159,7 +159,7 @@ def distinct_clients_by_month(contacts: DataFrame, rsd: float = 0.01) -> DataFra
 
 def late_arrivals(contacts: DataFrame) -> DataFrame:
     first = contacts.groupBy("contact_id").agg(
-        F.min("loaded_at").alias("first_loaded_at"), F.min("contacted_at").alias("contacted_at"))
+        F.min("loaded_at").alias("first_loaded_at"), F.min_by("contacted_at", "loaded_at").alias("contacted_at"))
     lag = F.floor(F.expr("timestampdiff(MICROSECOND, contacted_at, first_loaded_at)")
                   / F.lit(86_400_000_000)).cast("bigint")
     counts = first.groupBy(lag.alias("lag_days")).agg(F.count(F.lit(1)).alias("contacts"))
@@ -496,7 +496,8 @@ FROM ({CURRENT_CONTACTS_SQL}) c GROUP BY 1
 """
 
 LATE_ARRIVALS_SQL = """
-WITH f AS (SELECT contact_id, min(loaded_at) AS first_loaded_at, min(contacted_at) AS contacted_at
+WITH f AS (SELECT contact_id, min(loaded_at) AS first_loaded_at,
+                  arg_min(contacted_at, loaded_at) AS contacted_at
            FROM bank_contacts GROUP BY contact_id),
 g AS (SELECT CAST(floor(date_diff('microsecond', contacted_at, first_loaded_at) / 86400000000) AS BIGINT)
                AS lag_days, count(*) AS contacts
