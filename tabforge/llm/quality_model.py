@@ -1,6 +1,6 @@
 """A text quality classifier on learned subword embeddings.
 
-Every word and every run of three and five bytes is hashed to one of a fixed
+Every word and every run of three and five characters is hashed to one of a fixed
 number of vectors.  A document is the average of its vectors, a softmax layer
 turns it into class odds, and both are trained by stochastic gradient descent.
 Once trained, each vector contributes one number, so scoring a text is an
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabforge.llm.labelled import labelled_sample
-from tabforge.llm.rolling_hash import BYTE_VALUES, prefix_hashes, range_hashes, window_hashes
+from tabforge.llm.rolling_hash import BYTE_VALUES, prefix_hashes, range_hashes
 from tabforge.llm.text_chunks import Chunk
 from tabforge.llm.window_dedup import word_ranges
 
@@ -32,20 +32,22 @@ BLOCK_BYTES = 1_000_000
 
 
 def features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Vector numbers of all words and byte runs of the texts, and the text of each."""
+    """Vector numbers of all words and character runs of the texts, and the text of each."""
     chunk = Chunk(0, np.zeros(len(texts), np.int64), np.cumsum([len(t) for t in texts], dtype=np.int64),
                   b"".join(texts))
-    values = BYTE_VALUES[np.frombuffer(chunk.data, np.uint8)]
+    data = np.frombuffer(chunk.data, np.uint8)
+    sums = prefix_hashes(BYTE_VALUES[data])
     starts, ends, docs = word_ranges(chunk)
-    words = range_hashes(prefix_hashes(values), starts, ends)
+    words = range_hashes(sums, starts, ends)
     again = np.flatnonzero((words[1:] == words[:-1]) & (docs[1:] == docs[:-1])) + 1
     words[again] = 0  # a word that only repeats the one before has a vector of its own
     hashes, owners = [words], [docs]
-    place = np.repeat(np.arange(len(texts)), np.diff(chunk.ends, prepend=0))
+    letters = np.flatnonzero((data & 0xC0) != 0x80)  # the first byte of every character
+    place = np.searchsorted(chunk.ends, letters, side="right")
+    letters = np.append(letters, len(data))
     for width in GRAMS:
-        grams = window_hashes(values, width)
-        inside = np.flatnonzero(place[:len(grams)] == place[width - 1:]) if len(grams) else []
-        hashes.append(grams[inside])
+        inside = np.flatnonzero(place[:max(0, len(place) - width + 1)] == place[width - 1:])
+        hashes.append(range_hashes(sums, letters[inside], letters[inside + width]))
         owners.append(place[inside])
     return (np.concatenate(hashes) >> np.uint64(64 - VECTOR_BITS)).astype(np.int64), np.concatenate(owners)
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tabforge.llm import (chat_format, decontaminate, mixing, near_dedup, quality_rules, secrets,
+from tabforge.llm import (chat_format, decontaminate, mixing, near_dedup, quality_model, quality_rules, secrets,
                           suffix_dedup, toxicity, window_dedup)
 from tabforge.llm.fm_index import FmIndex
 from tabforge.llm.text_chunks import Chunk, WorkTables
@@ -262,12 +262,32 @@ def test_mix_meets_budget_and_limit(spark):
     mix = mixing.mix_sources(docs, target_entropy=0.8, max_passes=3, block_tokens=500)
     used = {r.source: r for r in mix.groupBy("source").agg(
         F.sum("n_tokens").alias("tokens"), F.first("weight").alias("weight")).collect()}
-    assert mixing.entropy([r.weight for r in used.values()]) == pytest.approx(0.8, abs=1e-6)
+    assert -sum(r.weight * np.log2(r.weight) for r in used.values()) == pytest.approx(0.8, abs=1e-6)
     for r in used.values():
         assert abs(r.tokens - r.weight * 10_000) <= 10
     assert mixing.mix_sources(docs.limit(0)).count() == 0
-    limited = mixing.mixing_exponent([0.99, 0.01], target_entropy=1.0, max_passes=2)
-    assert mixing.tempered([0.99, 0.01], limited)[1] == pytest.approx(0.02, abs=1e-6)
+    totals = spark.createDataFrame([("big", 990), ("small", 10), (None, 0)], "source string, tokens long")
+    plan = {r._source: r for r in mixing.source_plan(totals, 1.0, 2, 1.0, 500).collect()}
+    assert plan["small"].weight == pytest.approx(0.02, abs=1e-6) and plan[None].weight == 0
+    assert plan["big"].weight == pytest.approx(0.98, abs=1e-6) and plan["big"]._blocks == 2
+
+
+def test_weights_of_very_many_sources(spark):
+    tokens = F.when(F.col("id") % 3 == 0, 500).otherwise(F.col("id") % 50)
+    totals = spark.range(1_200_000).select(F.col("id").cast("string").alias("source"), tokens.alias("tokens"))
+    plan = mixing.source_plan(totals, 0.99, 100, 1.0, 1000).where("weight > 0")
+    weight, entropy, sources = plan.agg(F.sum("weight"), -F.sum(F.col("weight") * F.ln("weight")),
+                                        F.count(F.lit(1))).first()
+    assert weight == pytest.approx(1) and entropy / np.log(sources) == pytest.approx(0.99, abs=1e-6)
+
+
+def test_quality_features_are_runs_of_characters():
+    texts = ["añb çd", "", "€uro", "ab"]
+    numbers, owners = quality_model.features([t.encode() for t in texts])
+    grams = [sum(max(0, len(t) - width + 1) for width in quality_model.GRAMS) for t in texts]
+    assert np.bincount(owners, minlength=4).tolist() == [g + len(t.split()) for g, t in zip(grams, texts)]
+    alone = [quality_model.features([t.encode()])[0] for t in texts]
+    assert all(sorted(numbers[owners == i]) == sorted(alone[i]) for i in range(4))
 
 
 def test_empty_tables_give_empty_results(docs):
