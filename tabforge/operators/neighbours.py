@@ -1,27 +1,28 @@
 """Exact nearest neighbours of every row among all rows.
 
-Space is cut into cells of a few thousand points.  Each point first finds the
+Space is cut into cells of some ten thousand points.  Each point first finds the
 nearest points of its own cell; how far these are away tells which other cells
 can hold nearer ones, and only those are visited.  Points are shuffled by cell,
-so no task sees more than one cell and its visitors.
+so no task sees more than one cell and its visitors.  Within a cell, small
+groups of close points are compared with the groups in their reach alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabforge.session import checkpointed
 
-CELL_POINTS = 2_000
+CELL_POINTS = 6_000
 #: Cells are laid out on a sample of about this many points, and hold at least 20 of it each.
 SAMPLE_POINTS = 200_000
 SMALLEST_SAMPLE = 20
-DISTANCES_AT_ONCE = 4_000_000
+#: Points of a cell that are compared together, and how many such groups give a first guess of the reach.
+GROUP_POINTS = 128
+FIRST_GROUPS = 4
 
 
 def cut_into_cells(sample: np.ndarray, cell_points: float):
@@ -82,28 +83,73 @@ def cells_in_reach(tree, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndar
     return np.concatenate(rows_found), np.concatenate(cells_found)
 
 
+def close_groups(points: np.ndarray) -> list[np.ndarray]:
+    """The rows of ``points`` in groups of up to ``GROUP_POINTS`` that are close together."""
+    groups, waiting = [], [np.arange(len(points))]
+    while waiting:
+        rows = waiting.pop()
+        if len(rows) <= GROUP_POINTS:
+            groups.append(rows)
+            continue
+        part = points[rows]
+        half = len(rows) // 2
+        order = np.argpartition(part[:, np.ptp(part, axis=0).argmax()], half)
+        waiting += [rows[order[:half]], rows[order[half:]]]
+    return groups
+
+
 def nearest_in_cell(keys: np.ndarray, points: np.ndarray, reach: np.ndarray, cell_keys: np.ndarray,
-                    cell_points: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+                    cell_points: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each point its up to ``k`` nearest others in the cell, as keys and squared distances.
 
     Equal distances are ordered by key."""
-    step = max(1, DISTANCES_AT_ONCE // max(1, len(cell_keys)))
-    for start in range(0, len(keys), step):
-        block = slice(start, start + step)
-        distances = np.zeros((len(keys[block]), len(cell_keys)))
+    nearest = [(cell_keys[:0], np.zeros(0))] * len(keys)
+    if not len(keys) or not len(cell_keys):
+        return nearest
+    members = close_groups(cell_points)
+    lowest = np.array([cell_points[m].min(axis=0) for m in members])
+    highest = np.array([cell_points[m].max(axis=0) for m in members])
+
+    middle = cell_points.mean(axis=0)
+
+    def squares_between(rows: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, float]:
+        """All squared distances from one matrix product, and the largest rounding error in them."""
+        here, there = points[rows] - middle, cell_points[others] - middle
+        sizes, other_sizes = (here ** 2).sum(axis=1), (there ** 2).sum(axis=1)
+        product = (np.column_stack([-2 * here, sizes, np.ones(len(here))])
+                   @ np.column_stack([there, np.ones(len(there)), other_sizes]).T)
+        return product, 1e-13 * (sizes.max() + other_sizes.max())
+
+    for rows in close_groups(points):
+        at, limit = points[rows], reach[rows]
+        if np.isinf(limit).any():
+            centre = at.mean(axis=0)
+            away = np.maximum(np.maximum(lowest - centre, centre - highest), 0)
+            near = (away ** 2).sum(axis=1).argsort()[:FIRST_GROUPS]
+            others = np.concatenate([members[g] for g in near])
+            if len(others) > k:
+                # One more than k, as a point may be found itself.
+                distances, error = squares_between(rows, others)
+                limit = np.minimum(limit, np.partition(distances, k, axis=1)[:, k] + error)
+        box = np.maximum(np.maximum(lowest - at.max(axis=0), at.min(axis=0) - highest), 0)
+        close = np.flatnonzero((box ** 2).sum(axis=1) <= limit.max() * (1 + 1e-9))
+        if not len(close):
+            continue
+        others = np.concatenate([members[g] for g in close])
+        distances, error = squares_between(rows, others)
+        found, other = np.divmod(np.flatnonzero(distances <= limit[:, None] + error), len(others))
+        other = others[other]
+        squares = np.zeros(len(found))
         for column in range(points.shape[1]):
-            distances += (points[block, column, None] - cell_points[None, :, column]) ** 2
-        distances[keys[block, None] == cell_keys[None, :]] = np.inf
-        limit = reach[block]
-        if len(cell_keys) > k:
-            limit = np.minimum(limit, np.partition(distances, k - 1, axis=1)[:, k - 1])
-        rows, others = np.nonzero((distances <= limit[:, None]) & np.isfinite(distances))
-        found = distances[rows, others]
-        order = np.lexsort((cell_keys[others], found, rows))
-        ends = np.searchsorted(rows[order], np.arange(len(distances) + 1))
-        for first, end in zip(ends[:-1], ends[1:]):
-            chosen = order[first:min(end, first + k)]
-            yield cell_keys[others[chosen]], found[chosen]
+            squares += (at[found, column] - cell_points[other, column]) ** 2
+        within = (squares <= reach[rows][found]) & (keys[rows][found] != cell_keys[other])
+        found, other, squares = found[within], other[within], squares[within]
+        order = np.lexsort((cell_keys[other], squares, found))
+        peers, squares = cell_keys[other[order]], squares[order]
+        ends = np.searchsorted(found[order], np.arange(len(rows) + 1))
+        for row, first, end in zip(rows, ends[:-1], np.minimum(ends[1:], ends[:-1] + k)):
+            nearest[row] = peers[first:end], squares[first:end]
+    return nearest
 
 
 def nearest_neighbours(points: DataFrame, key: str, columns: list[str], k: int) -> DataFrame:
@@ -124,9 +170,9 @@ def nearest_neighbours(points: DataFrame, key: str, columns: list[str], k: int)
             yield batch.assign(cell=own_cells(tree, batch[columns].to_numpy()))
 
     def search(visitors: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
-        found = list(nearest_in_cell(visitors["key"].to_numpy(), visitors[columns].to_numpy(),
-                                     visitors["reach"].to_numpy(), cell["key"].to_numpy(),
-                                     cell[columns].to_numpy(), k))
+        found = nearest_in_cell(visitors["key"].to_numpy(), visitors[columns].to_numpy(),
+                                visitors["reach"].to_numpy(), cell["key"].to_numpy(),
+                                cell[columns].to_numpy(), k)
         # With fewer than k others in the cell, the rest may be anywhere.
         return visitors.assign(peers=pd.Series([p for p, _ in found], visitors.index, dtype=object),
                                squares=pd.Series([s for _, s in found], visitors.index, dtype=object),
@@ -146,9 +192,12 @@ def nearest_neighbours(points: DataFrame, key: str, columns: list[str], k: int)
     own = checkpointed(placed.groupBy("cell").applyInPandas(search_own, found_fields))
     visits = own.drop("peers", "squares").mapInPandas(visit, f"{point_fields}, cell long, reach double")
     elsewhere = visits.groupBy("cell").cogroup(placed.groupBy("cell")).applyInPandas(search, found_fields)
-    pairs = own.unionByName(elsewhere).select(
-        "key", F.explode(F.arrays_zip("peers", "squares")).alias("peer")).select("key", "peer.peers", "peer.squares")
-    order = Window.partitionBy("key").orderBy("squares", "peers")
-    return (pairs.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
-            .select(F.col("key").alias(key), "place", F.col("peers").alias("peer_id"),
-                    F.sqrt("squares").alias("distance")))
+    # Few points find nearer ones elsewhere; the others keep what their own cell gave.
+    peer = F.arrays_zip("squares", "peers")
+    better = elsewhere.where(F.size("peers") > 0).groupBy("key").agg(F.flatten(F.collect_list(peer)).alias("better"))
+    merged = F.array_sort(F.concat(peer, F.coalesce("better", F.array().cast(
+        "array<struct<squares: double, peers: bigint>>"))))
+    return (own.select("key", "squares", "peers").join(better, "key", "left")
+            .select("key", F.posexplode(F.slice(merged, 1, k)).alias("place", "peer"))
+            .select(F.col("key").alias(key), (F.col("place") + 1).alias("place"), F.col("peer.peers").alias("peer_id"),
+                    F.sqrt("peer.squares").alias("distance")))

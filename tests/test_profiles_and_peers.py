@@ -58,3 +58,19 @@ def test_peers_among_many_equal_customers(spark, monkeypatch):
     check_peers(customers.where("customer_id >= 145"))
     assert customer_peers.customer_peers(customers.where("customer_id = 3")).collect() == []
     assert customer_peers.customer_peers(customers.limit(0)).collect() == []
+
+
+def test_search_in_a_cell_compares_close_groups_only(monkeypatch):
+    # Points made up for the test: far-off clusters, and figures so large that products are rounded.
+    rng = np.random.default_rng(3)
+    monkeypatch.setattr(neighbours, "GROUP_POINTS", 32)
+    centres = np.repeat(rng.integers(0, 50, (40, 6)) * 1e6, 50, axis=0)
+    points = centres + rng.integers(0, 9, (2_000, 6))
+    groups = neighbours.close_groups(points)
+    assert sorted(np.concatenate(groups)) == list(range(2_000)) and max(map(len, groups)) <= 32
+    keys = rng.permutation(2_000)
+    found = neighbours.nearest_in_cell(keys, points, np.full(2_000, np.inf), keys, points, 10)
+    for i in range(0, 2_000, 7):
+        squares = ((points - points[i]) ** 2).sum(axis=1)
+        nearest = [j for j in np.lexsort((keys, squares)) if j != i][:10]
+        assert list(found[i][0]) == list(keys[nearest]) and list(found[i][1]) == list(squares[nearest])
