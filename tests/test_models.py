@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from conftest import assert_matches_sql
 from tabforge.operators import classify as C
 from tabforge.operators import indexing
+from tabforge.operators.cluster import layout_partitions
 from tabforge.plans import bank_models as B
 from tabforge.plans import bank_reports
 
@@ -256,3 +257,24 @@ def test_tree_has_a_bin_for_every_category_of_current_contacts(spark, small_dir)
     _, prepared = B.prepared_table(spark, small_dir)
     needed = {r.bins_needed for r in bank_reports.category_cardinality_job(spark, small_dir).collect()}
     assert {max(32, prepared.min_bins)} == needed
+
+
+def test_a_fit_moves_only_what_the_estimator_reads(spark):
+    class Columns:
+        """Stands for an estimator and gives back the columns it was fitted on."""
+        def getFeaturesCol(self):
+            return "features"
+
+        def getLabelCol(self):
+            return "target"
+
+        def fit(self, data):
+            return data.columns
+
+    rows = spark.createDataFrame([(1, 2.0, 3.0, "x")], "id long, features double, target double, note string")
+    assert C.fit_on(rows, Columns(), key="id") == ["id", "features", "target"]
+    assert C.fit_on(rows, Columns()) == ["features", "target"]
+
+
+def test_large_fits_get_more_partitions_not_larger_ones(spark):
+    assert [layout_partitions(spark.range(n)) for n in (100, 1_000_000, 3_000_000)] == [1, 8, 12]
