@@ -276,5 +276,22 @@ def test_a_fit_moves_only_what_the_estimator_reads(spark):
     assert C.fit_on(rows, Columns()) == ["features", "target"]
 
 
+def test_several_fits_share_one_persisted_layout(spark):
+    class Seen:
+        """Stands for an estimator and gives back the rows it was fitted on."""
+        def getFeaturesCol(self):
+            return "features"
+
+        def getLabelCol(self):
+            return "target"
+
+        def fit(self, data):
+            assert data.is_cached
+            return data
+
+    first, second = C.fit_each(spark.range(9).selectExpr("id", "id AS features", "id AS target"), [Seen(), Seen()], "id")
+    assert first is second and not first.is_cached
+
+
 def test_large_fits_get_more_partitions_not_larger_ones(spark):
     assert [layout_partitions(spark.range(n)) for n in (100, 1_000_000, 3_000_000)] == [1, 8, 12]
