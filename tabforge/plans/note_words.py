@@ -15,11 +15,21 @@ from tabforge.sources.tables import bank_contacts
 
 def note_words(contacts: DataFrame) -> DataFrame:
     """``(contact_id, word, occurrences)`` of the current notes: lower-cased runs between white
-    space of any kind that Unicode knows."""
+    space of any kind that Unicode knows.
+
+    Each note's words are sorted and counted within its row, so no task holds the words of many
+    notes at once."""
     current = current_contacts(contacts.select("contact_id", "loaded_at", "call_notes"))
     words = F.filter(F.split(F.lower("call_notes"), r"(?U)\s+"), lambda w: w != "")
-    return (current.select("contact_id", F.explode(words).alias("word"))
-            .groupBy("contact_id", "word").agg(F.count(F.lit(1)).alias("occurrences")))
+    # Where each distinct word begins among the sorted ones; its end is the next one's start.
+    starts = F.filter(F.transform("words", lambda _, i: i),
+                      lambda i: (i == 0) | (F.get("words", i) != F.get("words", i - 1)))
+    counted = F.transform("starts", lambda start, k: F.struct(
+        F.get("words", start).alias("word"),
+        (F.coalesce(F.get("starts", k + 1), F.size("words")) - start).cast("long").alias("occurrences")))
+    return (current.select("contact_id", F.sort_array(words).alias("words"))
+            .select("contact_id", "words", starts.alias("starts"))
+            .select("contact_id", F.inline(counted)))
 
 
 def word_dictionary(words: DataFrame) -> DataFrame:

@@ -51,3 +51,10 @@ def test_running_totals_without_groups_carry_over_parts(spark):
     got = running.running_totals(rows, [], "part", [F.col("id")], {"so_far": (F.sum, F.col("id")),
                                                                    "most": (F.max, -F.col("id"))}).collect()
     assert all(r.so_far == r.id * (r.id + 1) // 2 and r.most == 0 for r in got) and len(got) == 100
+
+
+def test_words_are_counted_within_each_note(spark):
+    rows = spark.createDataFrame([(1, 1, "b a b")], "contact_id long, loaded_at int, call_notes string")
+    words = note_words.note_words(rows)
+    assert "Aggregate" not in words._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in words.collect()} == {(1, "a", 1), (1, "b", 2)}
