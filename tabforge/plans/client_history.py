@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabforge.functions.text import clean_text
+from tabforge.operators.cluster import in_even_tasks
 from tabforge.operators.latest import current_contacts, distinct_deliveries
 from tabforge.operators.running import running_totals
 from tabforge.session import work_path
@@ -128,8 +129,9 @@ def client_master(contacts: DataFrame) -> DataFrame:
     Ties go to the value reported last, then to the smallest.  ``conflicts`` counts the facts
     with more than one value.  Text is trimmed and lower-cased; 'unknown' and ages outside
     18..100 are missing.  All facts are counted in one pass: contacts become one row per fact,
-    which are combined per value before they are shuffled."""
-    current = current_contacts(contacts.select("contact_id", "client_id", "contacted_at", "loaded_at", *FACTS))
+    which are combined per value before they are shuffled, in tasks of bounded size."""
+    current = in_even_tasks(current_contacts(contacts.select(
+        "contact_id", "client_id", "contacted_at", "loaded_at", *FACTS)), "contact_id", contacts.count())
 
     def fact(name: str) -> Column:
         number, text = F.lit(None).cast("long"), F.lit(None).cast("string")

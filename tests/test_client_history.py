@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_matches_sql
+from tabforge.operators import cluster
 from tabforge.operators.running import ranked
 from tabforge.plans import category_drift as drift
 from tabforge.plans import client_history as history
@@ -98,3 +99,10 @@ def test_ranks_have_no_gaps_in_groups_spread_over_partitions(spark):
         groups.setdefault(r.g, []).append(r.place)
     assert all(places == list(range(1, len(places) + 1)) for places in groups.values())
     assert sum(map(len, groups.values())) == 5000
+
+
+def test_facts_are_counted_in_tasks_of_bounded_size(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(cluster, "ROWS_PER_PARTITION", 50)
+    contacts = bank_contacts(spark, small_dir)
+    plan = history.client_master(contacts)._jdf.queryExecution().executedPlan().toString()
+    assert f", {-(-contacts.count() // 50)}), REPARTITION_BY_NUM" in plan
