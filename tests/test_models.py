@@ -295,3 +295,24 @@ def test_several_fits_share_one_persisted_layout(spark):
 
 def test_large_fits_get_more_partitions_not_larger_ones(spark):
     assert [layout_partitions(spark.range(n)) for n in (100, 1_000_000, 3_000_000)] == [1, 8, 12]
+
+
+def test_exported_models_are_checked_without_a_cache_of_all_features(spark, small_dir, monkeypatch):
+    kind, cached = type(spark.range(1)), []
+    persist = kind.persist
+    monkeypatch.setattr(kind, "persist", lambda df, *level: cached.append(df.columns) or persist(df, *level))
+    checks = B.model_export_job(spark, small_dir).collect()
+    assert len(checks) == 4 and all(r.rows_checked > 0 and r.mismatches == 0 for r in checks)
+    assert cached and max(map(len, cached)) <= 4
+
+
+def test_models_with_other_answers_are_told_apart(spark):
+    class Above:
+        """Stands for a model."""
+        def __init__(self, bound):
+            self.bound = bound
+
+        def transform(self, df):
+            return df.selectExpr("*", f"id > {self.bound} AS prediction")
+
+    assert B.same_answers(spark.range(10), Above(3), Above(5), F.col("prediction")) == (10, 2)
