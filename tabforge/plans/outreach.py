@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabforge.operators import classify as C
-from tabforge.operators.latest import current_contacts, distinct_deliveries, latest_per_key
+from tabforge.operators.latest import current_contacts, latest_per_key
 from tabforge.operators.running import in_ordered_parts, ranked, running_totals
 from tabforge.plans.bank_models import split_part
 from tabforge.session import work_path
@@ -40,19 +40,28 @@ FROM __THIS__
 FACT_COLUMNS = [f"fact_{c}" for c in TEXT_FACTS + ["age", "known_client", "balance", "campaign", "previous"]]
 
 
-def fit_outreach_model(labelled: DataFrame) -> PipelineModel:
-    """A pipeline that gives raw contacts a probability of subscribing, fitted on labelled ones.
+def fact_stages() -> PipelineModel:
+    """Turns raw contacts into vectors of their facts; it learns nothing from them."""
+    return PipelineModel(stages=[SQLTransformer(statement=FACTS_STATEMENT), FeatureHasher(
+        inputCols=FACT_COLUMNS, outputCol="facts", numFeatures=HASH_SLOTS)])
+
+
+def fit_on_facts(labelled: DataFrame):
+    """A model of subscribing, fitted on labelled contacts that have their ``facts``.
 
     The fit depends on the rows alone, not on how they are stored."""
-    preparing = PipelineModel(stages=[SQLTransformer(statement=FACTS_STATEMENT), FeatureHasher(
-        inputCols=FACT_COLUMNS, outputCol="facts", numFeatures=HASH_SLOTS)])
     target = F.coalesce(F.col("y") == "yes", F.lit(False)).cast("double")
-    train = preparing.transform(labelled).select("contact_id", "facts", target.alias("target"))
-    model = C.fit_on(train, C.logistic("facts", "target", reg=0.001, elastic_net=0.0, max_iter=20), key="contact_id")
-    return PipelineModel(stages=[*preparing.stages, model])
+    return C.fit_on(labelled.select("contact_id", "facts", target.alias("target")),
+                    C.logistic("facts", "target", reg=0.001, elastic_net=0.0, max_iter=20), key="contact_id")
+
+
+def fit_outreach_model(labelled: DataFrame) -> PipelineModel:
+    """A pipeline that gives raw contacts a probability of subscribing, fitted on labelled ones."""
+    preparing = fact_stages()
+    return PipelineModel(stages=[*preparing.stages, fit_on_facts(preparing.transform(labelled))])
 
 
-def with_probability(model: PipelineModel, contacts: DataFrame) -> DataFrame:
+def with_probability(model, contacts: DataFrame) -> DataFrame:
     scored = model.transform(contacts)
     return scored.select(*contacts.columns, C.probability_of("probability", 1).alias("p")).withColumnRenamed(
         "p", "probability")
@@ -81,11 +90,15 @@ def forward_test(contacts: DataFrame) -> DataFrame:
 
     The first quarter has no past; one whose past lacks subscribers or others gives no rows."""
     spark = contacts.sparkSession
+    # Copies of a delivery follow each other, so all but the last are replaced at their own time.
     replaced_at = F.lead("loaded_at").over(Window.partitionBy("contact_id").orderBy("loaded_at"))
-    versions = write_table(
-        distinct_deliveries(contacts.select(*dict.fromkeys(VERSION + TEXT_FACTS + NUMBER_FACTS)))
-        .withColumn("replaced_at", replaced_at)
-        .withColumn("quarter_start", F.trunc("contacted_at", "quarter")), work_path(spark, "contact_versions"))
+    versions = (contacts.select(*dict.fromkeys(VERSION + TEXT_FACTS + NUMBER_FACTS))
+                .withColumn("replaced_at", replaced_at).where("replaced_at IS NULL OR replaced_at > loaded_at")
+                .withColumn("quarter_start", F.trunc("contacted_at", "quarter")))
+    # A version takes part in the fits of many quarters, so its facts are kept as a vector.
+    versions = write_table(fact_stages().transform(versions).select(
+        "contact_id", "contacted_at", "loaded_at", "replaced_at", "quarter_start", "y", "facts"),
+        work_path(spark, "contact_versions"))
     current = versions.where("replaced_at IS NULL")
     # One row per quarter.
     quarters = sorted(r.quarter_start for r in current.select("quarter_start").distinct().collect())
@@ -99,7 +112,7 @@ def forward_test(contacts: DataFrame) -> DataFrame:
                                & F.col("y").isNotNull())
         rows, subscribed = known.agg(F.count(F.lit(1)), F.count_if(F.col("y") == "yes")).first()
         if 0 < subscribed < rows:
-            scored = with_probability(fit_outreach_model(known), current.where(F.col("quarter_start") == quarter))
+            scored = with_probability(fit_on_facts(known), current.where(F.col("quarter_start") == quarter))
             write_table(scored.select("contact_id", "quarter_start", F.lit(rows).cast("long").alias("trained_on"),
                                       "probability", "y"), tested, mode="append")
     return spark.read.parquet(tested)

@@ -50,6 +50,15 @@ def test_rows_loaded_later_never_change_an_earlier_model(spark, tested, contacts
     assert len(shared) > 5000 and all(before[c] == after[c] for c in shared)
 
 
+def test_facts_are_hashed_once_for_all_quarters(contacts, tested, monkeypatch):
+    made = []
+    hasher = outreach.FeatureHasher
+    monkeypatch.setattr(outreach, "FeatureHasher", lambda **how: made.append(how) or hasher(**how))
+    again = outreach.forward_test(contacts.unionByName(contacts.where("contact_id % 3 = 0")))
+    assert len(made) == 1
+    assert again.count() == tested.count() and again.exceptAll(tested).isEmpty()
+
+
 def test_lift_matches_sorting(tested):
     rows = [r for r in tested.collect() if r.y is not None]
     for report in outreach.lift_by_quarter(tested).collect():
