@@ -16,6 +16,7 @@ from tabforge.functions.text import truncate_text
 from tabforge.operators.indexing import (category_cardinality, category_dictionary,
                                          unpivot_as_text)
 from tabforge.operators import split as splits
+from tabforge.operators.cluster import in_even_tasks
 from tabforge.operators.latest import current_contacts, distinct_deliveries
 from tabforge.operators.profile import approx_quantiles
 from tabforge.session import checkpointed, work_path
@@ -200,15 +201,17 @@ def column_profile(contacts: DataFrame) -> DataFrame:
     Null counts come from one aggregate; distinct values from one unpivot of
     all columns to ``(column_name, value as text)`` and a distinct, which
     partial aggregation shrinks before the shuffle.  Text is an exact key for
-    these column types (integers, timestamps, strings)."""
+    these column types (integers, timestamps, strings).  A task holds all
+    distinct values of its rows, so the rows are dealt out evenly first."""
     cols = contacts.columns
+    dealt = in_even_tasks(contacts, "contact_id", contacts.count())
     nulls = contacts.agg(F.count(F.lit(1)).alias("_rows"),
                          *[F.count(F.col(c)).alias(f"_{i}") for i, c in enumerate(cols)])
     nulls = nulls.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col("_rows").alias("rows"),
                  (F.col("_rows") - F.col(f"_{i}")).alias("nulls"))
         for i, c in enumerate(cols)])).alias("r")).select("r.*")
-    distinct = (unpivot_as_text(contacts, cols).where(F.col("value").isNotNull()).distinct()
+    distinct = (unpivot_as_text(dealt, cols).where(F.col("value").isNotNull()).distinct()
                 .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values")))
     # Both sides hold one row per column of the table.
     return (nulls.join(F.broadcast(distinct), "column_name", "left")

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_matches_sql, duckdb_rows
+from tabforge.operators import cluster
 from tabforge.plans import bank_reports as R
 
 SQL_CASES = [
@@ -95,3 +97,12 @@ def test_upsert_is_idempotent_and_order_free(spark, small_dir):
     again = R.upsert_contacts(contacts, target).select(*once.columns)
     assert sorted(once.collect()) == sorted(again.collect())
     assert again.count() == again.select("contact_id").distinct().count()
+
+
+def test_column_profile_deals_rows_out_before_it_collects_values(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(cluster, "ROWS_PER_PARTITION", 100)
+    contacts = spark.read.parquet(f"{small_dir}/bank_contacts.parquet")
+    profile = R.column_profile(contacts)
+    plan = profile._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(rf"RepartitionByExpression \[contact_id#\d+L?\], {-(-contacts.count() // 100)}\b", plan)
+    assert_matches_sql(profile, R.COLUMN_PROFILE_SQL, small_dir)
