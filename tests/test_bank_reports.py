@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from conftest import assert_matches_sql, duckdb_rows
 from tabforge.operators import cluster
+from tabforge.operators.latest import latest_per_key
 from tabforge.plans import bank_reports as R
+from tabforge.sources import sinks
 
 SQL_CASES = [
     (R.client_summary_job, R.CLIENT_SUMMARY_SQL),
@@ -106,3 +108,24 @@ def test_column_profile_deals_rows_out_before_it_collects_values(spark, small_di
     plan = profile._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(rf"RepartitionByExpression \[contact_id#\d+L?\], {-(-contacts.count() // 100)}\b", plan)
     assert_matches_sql(profile, R.COLUMN_PROFILE_SQL, small_dir)
+
+
+@pytest.mark.parametrize("limits", [{}, {"MAX_REPEATED_KEYS": 0}, {"MAX_FILES_PER_BUCKET": 0}])
+def test_merge_moves_only_stored_rows_that_arrive_again(spark, tmp_path, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(sinks, name, value)
+
+    def merge(rows):
+        updates = spark.createDataFrame(rows, "id long, version int, text string")
+        moved = []
+        monkeypatch.setattr(sinks, "latest_per_key",
+                            lambda df, *how: moved.append(df.count()) or latest_per_key(df, *how))
+        table = sinks.merge_latest(updates, f"{tmp_path}/table", ["id"], ["version"], bucket_count=4)
+        return moved[-1], {r.id: (r.version, r.text) for r in table.collect()}, table.count()
+
+    merge([(i, 1, "a") for i in range(1000)] + [(None, 1, "a")])
+    moved, table, rows = merge([(i, i % 2 * 2, "b") for i in range(990, 1100)] + [(None, 2, "b")])
+    assert moved == (111 + 11 if not limits else 111 + 1001)
+    expected = {i: (1, "a") for i in range(1000)} | {i: (i % 2 * 2, "b") for i in range(990, 1100)
+                                                     if i >= 1000 or i % 2} | {None: (2, "b")}
+    assert table == expected and rows == len(expected)
